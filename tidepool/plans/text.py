@@ -10,7 +10,7 @@ from tidepool.sources.tables import read_table
 TOKENS_SQL = r"""
 WITH t AS (
   SELECT file_name, line_no,
-         list_filter(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+'), x -> x <> '') AS toks
+         list_filter(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS toks
   FROM prose_lines
 )
 SELECT file_name, line_no, CAST(generate_subscripts(toks, 1) AS INT) AS pos, unnest(toks) AS token FROM t
