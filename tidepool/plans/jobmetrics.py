@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators import jobmetrics as jm
+from tidepool.operators import payloads as pl
 from tidepool.session import scratch_path
+from tidepool.sinks.tables import merge_latest
+from tidepool.sinks.topics import publish
 from tidepool.sources import eventlogs as el
+from tidepool.sources.tables import read_table
 
 
 def _lines(spark, base_dir: str) -> DataFrame:
@@ -246,3 +250,119 @@ SELECT a.app_id, f.app_id IS NOT NULL AS any_failed, coalesce(f.failure_reason,
        CASE WHEN f.app_id IS NOT NULL THEN 'Failed' ELSE 'Success' END AS app_result
 FROM a LEFT JOIN f USING (app_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Publishing, round trip, keyed status table and document fan-out
+# ---------------------------------------------------------------------------
+
+METRICS_SUBJECT = "app-metrics-value"
+METRICS_TOPIC = "job-metrics"
+METRICS_KEY = "jobmetrics"
+RECORD_NAMES = [c for c, _ in jm.RECORD_COLUMNS]
+# Property keys containing any of these words (in any case) are never published.
+SECRET_WORDS = ["password", "secret", "token", "credential"]
+
+
+def encode_records(records: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Records as (key 'jobmetrics', framed Avro value under the latest metrics schema)."""
+    sid, schema_json = pl.latest_schema(schemas, METRICS_SUBJECT)
+    enc = pl.framed_encoder(records.sparkSession, sid, schema_json)
+    return records.select(F.lit(METRICS_KEY).cast("binary").alias("key"),
+                          enc(F.struct(*RECORD_NAMES)).alias("value"))
+
+
+def app_metrics_publish(lines: DataFrame, schemas: DataFrame, bootstrap_servers: str | None = None,
+                        stand_in: str | None = None) -> DataFrame:
+    """Start, progress and final records, encoded as framed Avro and published under
+    the key 'jobmetrics'; a failed send fails the job. Returns the final records."""
+    start = jm.app_start_record(lines)
+    progress = jm.app_progress(lines).drop("job_id")
+    final = jm.app_final_record(lines)
+    all_records = start.unionByName(progress).unionByName(final)
+    messages = encode_records(all_records, schemas).withColumn("topic", F.lit(METRICS_TOPIC))
+    publish(messages, bootstrap_servers, stand_in_path=stand_in)
+    return final.drop("record_pos")
+
+
+def app_metrics_publish_job(spark, base_dir: str, stand_in: str | None = None) -> DataFrame:
+    """Whole job-metrics run: final records per finished application, published as Avro."""
+    return app_metrics_publish(el.materialize(_lines(spark, base_dir)), read_table(spark, base_dir, "schema_versions"),
+                               stand_in=stand_in or scratch_path(spark, "topic-job-metrics"))
+
+
+def app_metrics_avro_roundtrip_job(spark, base_dir: str) -> DataFrame:
+    """Final records encoded as framed Avro and decoded back; ``same`` checks every field."""
+    schemas = read_table(spark, base_dir, "schema_versions")
+    sid, schema_json = pl.latest_schema(schemas, METRICS_SUBJECT)
+    final = jm.app_final_record(el.materialize(_lines(spark, base_dir))).drop("record_pos")
+    enc = pl.framed_encoder(spark, sid, schema_json)
+    dec = pl.framed_decoder(spark, {sid: schema_json}, schema_json)
+    wire = avro_fields(schema_json)
+    encoded = final.withColumn("payload", enc(F.struct(*RECORD_NAMES)))
+    decoded = encoded.withColumn("_d", dec(F.col("payload")))
+    lookup = {c.replace("_", "").lower(): c for c in RECORD_NAMES}
+    same = F.lit(True)
+    for w in wire:
+        same = same & F.col(f"_d.record.`{w}`").eqNullSafe(F.col(lookup[w.replace("_", "").lower()]))
+    return decoded.select("app_id", "payload", (F.col("_d.reason").isNull() & same).alias("same"))
+
+
+def avro_fields(schema_json: str) -> list[str]:
+    from tidepool.functions.avro import parse_schema, record_fields
+    return record_fields(parse_schema(schema_json))
+
+
+def app_status_upsert(lines: DataFrame, table_path: str) -> DataFrame:
+    """Keep one current record per application in a keyed table: merged first with
+    start records, then progress records, then final records. Ordering by (kind, log
+    position) means an older record never replaces a newer one, and merging the same
+    logs again leaves the table as it is."""
+    spark = lines.sparkSession
+    kind = F.when(F.col("app_status") == "Complete", 2).when(F.col("app_result") == "InProgress", 1).otherwise(0)
+
+    def ordered(df):
+        return df.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
+
+    merge_latest(spark, table_path, ordered(jm.app_start_record(lines)), ["app_id"], "_order")
+    merge_latest(spark, table_path, ordered(jm.app_progress(lines).drop("job_id")), ["app_id"], "_order")
+    out = merge_latest(spark, table_path, ordered(jm.app_final_record(lines)), ["app_id"], "_order")
+    return out.select(*RECORD_NAMES)
+
+
+def app_status_upsert_job(spark, base_dir: str, table_path: str | None = None) -> DataFrame:
+    return app_status_upsert(el.materialize(_lines(spark, base_dir)), table_path or scratch_path(spark, "app_status"))
+
+
+def app_documents(lines: DataFrame) -> DataFrame:
+    """One JSON document per finished application: its final record plus every Spark
+    property whose key holds none of the secret words."""
+    final = jm.app_final_record(lines).drop("record_pos")
+    env = jm.environment(lines)
+    secret = "|".join(SECRET_WORDS)
+    props = F.map_filter(F.coalesce(F.col("props"), F.create_map().cast("map<string,string>")),
+                         lambda k, v: ~F.lower(k).rlike(secret))
+    doc = F.to_json(F.struct(*[F.col(c) for c in RECORD_NAMES], props.alias("properties")))
+    return final.join(env, "app_id", "left").select("app_id", doc.alias("document"))
+
+
+def fan_out_documents(docs: DataFrame, batch_id: int, folder: str, bootstrap_servers: str | None = None,
+                      topic_stand_in: str | None = None, topic: str = "app-documents") -> None:
+    """Send documents to a topic, then, only after the sends were acknowledged, write
+    the batch's documents as JSON lines into the batch's own folder; a replay of the
+    same batch overwrites that folder (at-least-once to the topic, exactly once in files)."""
+    docs = docs.persist()
+    try:
+        records = docs.select(F.col("app_id").cast("binary").alias("key"),
+                              F.col("document").cast("binary").alias("value"), F.lit(topic).alias("topic"))
+        publish(records, bootstrap_servers, stand_in_path=topic_stand_in)
+        docs.select("document").write.mode("overwrite").text(os.path.join(folder, f"batch_id={batch_id}"))
+    finally:
+        docs.unpersist()
+
+
+def app_document_fanout_job(spark, base_dir: str, folder: str | None = None) -> DataFrame:
+    out = folder or scratch_path(spark, "app_documents")
+    docs = app_documents(el.materialize(_lines(spark, base_dir)))
+    fan_out_documents(docs, 0, os.path.join(out, "files"), topic_stand_in=os.path.join(out, "topic"))
+    return docs

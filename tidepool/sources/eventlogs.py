@@ -111,6 +111,22 @@ def events_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
             .withColumn("pos", log_pos(F.col("file_seq"), F.col("line_no"))))
 
 
+METRIC_EVENTS = [APP_START, APP_END, ENV_UPDATE, JOB_START, JOB_END, STAGE_COMPLETED, TASK_END]
+
+
+def materialize(lines: DataFrame, kinds: Sequence[str] = METRIC_EVENTS) -> DataFrame:
+    """The distinct lines that may hold events of ``kinds``, checkpointed to the shared
+    checkpoint folder. Jobs that derive many tables from the same logs read this
+    small copy instead of re-reading and re-filtering all lines for every table."""
+    from tidepool.session import checkpoint_root
+    checkpoint_root(lines.sparkSession)
+    cond = None
+    for k in kinds:
+        c = F.col("value").contains(k)
+        cond = c if cond is None else cond | c
+    return lines.where(cond).dropDuplicates(["log_path", "line_no"]).checkpoint(eager=True)
+
+
 def parse(events: DataFrame, schema: str) -> DataFrame:
     """Event rows plus the fields of ``schema`` taken from their JSON text."""
     return events.withColumn("e", F.from_json("json", schema, {"mode": "PERMISSIVE"}))
