@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,21 @@ def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
+def stop_between_batches(q: StreamingQuery, poll_s: float = 0.05, limit_s: float = 60.0) -> None:
+    """Stop a query once no trigger is running, so no batch is cut off half-way."""
+    waited = 0.0
+    while q.isActive and q.status.get("isTriggerActive") and waited < limit_s:
+        time.sleep(poll_s)
+        waited += poll_s
+    q.stop()
+
+
 def run_group(starters: Sequence[tuple[str, Callable[[], StreamingQuery], float]],
               poll_s: float = 0.5) -> list[dict]:
     """Start several queries together, stop each at its own deadline (seconds after
     start), wait for all of them, and report how each ended."""
     started = [(name, start(), deadline) for name, start, deadline in starters]
-    timers = [threading.Timer(deadline, q.stop) for _, q, deadline in started]
+    timers = [threading.Timer(deadline, stop_between_batches, args=(q,)) for _, q, deadline in started]
     for t in timers:
         t.start()
     try:
