@@ -123,3 +123,11 @@ def daily_summary(decoded: DataFrame) -> DataFrame:
 
 def request_log_daily_summary_job(spark, base_dir: str) -> DataFrame:
     return daily_summary(request_log_decoded_job(spark, base_dir))
+
+
+def request_fraud_model_job(spark, base_dir: str) -> DataFrame:
+    """Fraud scores of held-out request-log records from a model trained on the rest;
+    the held-out area under the ROC curve is attached to every row."""
+    from tidepool.operators.fraud import train_and_score
+    scored, auc = train_and_score(request_log_decoded_job(spark, base_dir))
+    return scored.withColumn("heldout_auc", F.lit(auc))
