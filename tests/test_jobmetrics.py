@@ -77,3 +77,10 @@ def test_app_path_rules(spark):
     df = spark.createDataFrame([("logs/eventlog_v2_app_7/events_12_app_7",), ("x/app_9.inprogress",), ("app_3",)], "p string")
     got = [(r.a, r.s) for r in df.select(el.app_id_of(F.col("p")).alias("a"), el.file_seq_of(F.col("p")).alias("s")).collect()]
     assert got == [("app_7", 12), ("app_9", 1), ("app_3", 1)]
+
+
+def test_materialized_events_give_same_records(spark):
+    lines = lines_df(spark)
+    direct = sorted(map(tuple, jm.current_records(lines).drop("record_pos").collect()))
+    via = sorted(map(tuple, jm.current_records(el.materialize(lines)).drop("record_pos").collect()))
+    assert direct == via and len(direct) == 1

@@ -71,7 +71,12 @@ def whole_number(text: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def apps_with_events(lines: DataFrame) -> DataFrame:
-    """Distinct app_id of applications with at least one good event line."""
+    """Distinct app_id of applications with at least one good event line.
+
+    Given validated events (``materialize``) only their kinds are seen, so those
+    applications are the ones with at least one event of a kind the job reads."""
+    if el.is_event_table(lines):
+        return lines.select("app_id").distinct()
     return el._checked(lines).where(F.col("reason").isNull()).select("app_id").distinct()
 
 

@@ -95,18 +95,26 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def events_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def is_event_table(source: DataFrame) -> bool:
+    """True for already-validated events (from ``materialize``), False for raw lines."""
+    return "event" in source.columns and "pos" in source.columns
+
+
+def events_of(source: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Good events of the given kinds with their log position ``pos``.
 
-    Lines are first narrowed by a plain substring test on the raw text (an event
-    named X always contains the text X), so parsing and de-duplication only touch
-    the lines a job needs.
+    ``source`` is either raw lines or the validated events of ``materialize``. Raw
+    lines are first narrowed by a plain substring test on the text (an event named
+    X always contains the text X), so parsing and de-duplication only touch the
+    lines a job needs.
     """
+    if is_event_table(source):
+        return source.where(F.col("event").isin(list(kinds)))
     cond = None
     for k in kinds:
         c = F.col("value").contains(k)
         cond = c if cond is None else cond | c
-    good, _ = ingest(lines.where(cond))
+    good, _ = ingest(source.where(cond))
     return (good.where(F.col("event").isin(list(kinds)))
             .withColumn("pos", log_pos(F.col("file_seq"), F.col("line_no"))))
 
@@ -115,16 +123,13 @@ METRIC_EVENTS = [APP_START, APP_END, ENV_UPDATE, JOB_START, JOB_END, STAGE_COMPL
 
 
 def materialize(lines: DataFrame, kinds: Sequence[str] = METRIC_EVENTS) -> DataFrame:
-    """The distinct lines that may hold events of ``kinds``, checkpointed to the shared
-    checkpoint folder. Jobs that derive many tables from the same logs read this
-    small copy instead of re-reading and re-filtering all lines for every table."""
+    """Validated events of ``kinds`` (one per distinct line, with ``pos``), checkpointed
+    to the shared checkpoint folder. Jobs that derive many tables from the same logs
+    pass this instead of raw lines, so lines are filtered, de-duplicated and checked
+    once; each table then only selects its event kind and parses its fields."""
     from tidepool.session import checkpoint_root
     checkpoint_root(lines.sparkSession)
-    cond = None
-    for k in kinds:
-        c = F.col("value").contains(k)
-        cond = c if cond is None else cond | c
-    return lines.where(cond).dropDuplicates(["log_path", "line_no"]).checkpoint(eager=True)
+    return events_of(lines, kinds).checkpoint(eager=True)
 
 
 def parse(events: DataFrame, schema: str) -> DataFrame:

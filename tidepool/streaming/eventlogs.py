@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import jobmetrics as jm
 from tidepool.sinks.tables import merge_latest
-from tidepool.sources.eventlogs import app_id_of
+from tidepool.sources.eventlogs import app_id_of, materialize
 from tidepool.streaming.run import batch_folder, drain
 
 RECORD_NAMES = [c for c, _ in jm.RECORD_COLUMNS]
@@ -33,7 +33,7 @@ def status_stream(stream: DataFrame, out: str, checkpoint: str, on_final=None) -
         touched = batch.select(app_id_of(F.col("log_path")).alias("app_id")).distinct()
         landed = spark.read.parquet(landed_root).drop("batch_id")
         mine = landed.join(touched, app_id_of(F.col("log_path")) == touched["app_id"], "left_semi")
-        recs = jm.current_records(mine.checkpoint(eager=True))
+        recs = jm.current_records(materialize(mine))
         ordered = recs.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
         merge_latest(spark, table, ordered, ["app_id"], "_order")
         if on_final is not None:
