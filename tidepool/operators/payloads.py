@@ -4,7 +4,9 @@ render them as JSON for SQL, and encode rows back into framed Avro.
 
 The registry of schemas is a small table (subject, version, schema_id, schema_json);
 its size is checked before it is shipped to executors inside the UDF closures.
-Decoding itself runs in Arrow-batched UDFs, one Python call per batch.
+Decoding itself runs in Arrow-batched UDFs, one Python call per batch. The UDFs are
+marked non-deterministic only so that the optimizer evaluates each once per row
+instead of copying the call into every filter and projection that reads its result.
 """
 
 from __future__ import annotations
@@ -95,7 +97,7 @@ def framed_decoder(spark, writers: Mapping[int, str], reader_json: str):
     def decode(values: pa.Array) -> pa.Array:
         return pa.array([decode_one(v) for v in values.to_pylist()], type=arrow_out)
 
-    return decode
+    return decode.asNondeterministic()
 
 
 def json_decoder(spark, writers: Mapping[int, str]):
@@ -120,7 +122,7 @@ def json_decoder(spark, writers: Mapping[int, str]):
     def decode_json(values: pa.Array) -> pa.Array:
         return pa.array([to_json(v) for v in values.to_pylist()], type=pa.string())
 
-    return decode_json
+    return decode_json.asNondeterministic()
 
 
 def body_decoder(spark, schema_json: str):
@@ -143,7 +145,7 @@ def body_decoder(spark, schema_json: str):
     def decode_body(values: pa.Array) -> pa.Array:
         return pa.array([one(v) for v in values.to_pylist()], type=arrow_out)
 
-    return decode_body
+    return decode_body.asNondeterministic()
 
 
 def _normalized(name: str) -> str:
@@ -177,7 +179,7 @@ def framed_encoder(spark, schema_id: int, schema_json: str, field_map: Mapping[s
             out.append(avro.frame(schema_id, avro.encode_body(schema, rec)))
         return pa.array(out, type=pa.binary())
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def frame_parts(value: Column) -> tuple[Column, Column]:

@@ -83,11 +83,12 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into good events and a quarantine.
 
     A line is good when it is one JSON object whose 'Event' is a string. Repeated
-    copies of a line (same log_path and line_no) count once. Returns
+    copies of a line (same log_path and line_no, identical text) count once; they
+    are removed with ``distinct()``, a hash aggregation over whole rows. Returns
     (events[app_id, log_path, file_seq, line_no, event, json],
      quarantine[app_id, log_path, line_no, text, reason]).
     """
-    checked = _checked(lines.dropDuplicates(["log_path", "line_no"]))
+    checked = _checked(lines.select("log_path", "line_no", "value").distinct())
     good = checked.where(F.col("reason").isNull()).select(
         "app_id", "log_path", "file_seq", "line_no", "event", F.col("value").alias("json"))
     bad = checked.where(F.col("reason").isNotNull()).select(

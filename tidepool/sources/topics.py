@@ -59,10 +59,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def distinct_records(envelope: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset). Archive copies of a record are
-    identical, so keeping any one is exact; redeliveries have their own offsets and stay."""
-    return envelope.dropDuplicates(RECORD_KEY)
+def distinct_records(envelope: DataFrame, columns: Sequence[str] | None = None,
+                     identical_copies: bool = True) -> DataFrame:
+    """One row per record (topic, partition, offset); redeliveries have their own
+    offsets and stay.
+
+    An archive holds a record at most as identical copies, so ``distinct()`` is
+    exact and plans as a hash aggregation over whole rows. With
+    ``identical_copies=False`` any one row per record key is kept instead
+    (``dropDuplicates``), which plans as a sort-based aggregation. ``columns`` keeps
+    only the columns a job needs (plus the record key) before de-duplicating, so the
+    scan reads nothing else."""
+    if columns:
+        envelope = envelope.select(*dict.fromkeys(list(RECORD_KEY) + list(columns)))
+    return envelope.distinct() if identical_copies else envelope.dropDuplicates(RECORD_KEY)
 
 
 def as_text(col: Column) -> Column:
