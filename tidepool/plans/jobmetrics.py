@@ -366,3 +366,195 @@ def app_document_fanout_job(spark, base_dir: str, folder: str | None = None) ->
     docs = app_documents(el.materialize(_lines(spark, base_dir)))
     fan_out_documents(docs, 0, os.path.join(out, "files"), topic_stand_in=os.path.join(out, "topic"))
     return docs
+
+TASK_ROWS_SQL = EVENTS_SQL + """,
+te AS (
+  SELECT app_id, pos,
+         CAST(json->>'$."Stage ID"' AS INT) AS stage_id,
+         CAST(json->>'$."Stage Attempt ID"' AS INT) AS stage_attempt,
+         CAST(json->>'$."Task Info"."Task ID"' AS BIGINT) AS task_id,
+         CAST(json->>'$."Task Info"."Launch Time"' AS BIGINT) AS launch_ms,
+         CAST(json->>'$."Task Info"."Finish Time"' AS BIGINT) AS finish_ms,
+         json->>'$."Task Info"."Executor ID"' AS executor_id,
+         json->>'$."Task Info".Host' AS host,
+         json->>'$."Task Info".Locality' AS locality,
+         CAST(json->>'$."Task Info".Speculative' AS BOOLEAN) AS speculative,
+         CAST(json->>'$."Task Info"."Getting Result Time"' AS BIGINT) AS grt,
+         CAST(json->>'$."Task Info".Failed' AS BOOLEAN) AS failed,
+         CAST(json->>'$."Task Info".Killed' AS BOOLEAN) AS killed,
+         json->>'$."Task End Reason".Reason' AS reason,
+         json->>'$."Task End Reason"."Class Name"' AS reason_class,
+         json->>'$."Task End Reason".Description' AS reason_description
+  FROM e WHERE event = 'SparkListenerTaskEnd'
+),
+town AS (
+  SELECT te.app_id, te.pos, arg_max(js.job_id, js.js_pos) AS job_id
+  FROM te LEFT JOIN js ON te.app_id = js.app_id AND te.stage_id = js.stage_id AND js.js_pos < te.pos
+  GROUP BY ALL
+),
+tm AS (
+  SELECT te.app_id, town.job_id, stage_id, stage_attempt, task_id,
+         strftime(make_timestamp(launch_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS launch_time,
+         strftime(make_timestamp(finish_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS finish_time,
+         CAST(trunc((finish_ms - launch_ms) / 1000) AS BIGINT) AS duration,
+         executor_id, host,
+         CASE locality WHEN 'PROCESS_LOCAL' THEN 0 WHEN 'NODE_LOCAL' THEN 1 WHEN 'RACK_LOCAL' THEN 2
+                       WHEN 'NO_PREF' THEN 3 WHEN 'ANY' THEN 4 END AS task_locality,
+         speculative,
+         CASE WHEN grt = 0 THEN 0 ELSE finish_ms - grt END AS getting_result_ms,
+         NOT coalesce(failed, false) AND NOT coalesce(killed, false) AS successful,
+         CASE WHEN reason = 'ExceptionFailure' THEN reason_class END AS end_class,
+         CASE WHEN reason = 'Success' THEN 'Success' WHEN reason = 'TaskKilled' THEN 'Task Killed'
+              WHEN reason = 'ExceptionFailure' THEN reason_description ELSE reason END AS end_description
+  FROM te JOIN town USING (app_id, pos)
+)
+"""
+
+TASK_METRICS_SQL = TASK_ROWS_SQL + "SELECT * FROM tm"
+
+TASK_FAILURE_REASONS_SQL = TASK_ROWS_SQL + """
+SELECT app_id, coalesce(end_class, end_description) AS reason, count(*) AS n_tasks, count(DISTINCT stage_id) AS n_stages
+FROM tm WHERE NOT successful GROUP BY ALL
+"""
+
+EXECUTOR_HOST_LOAD_SQL = TASK_ROWS_SQL + """
+SELECT app_id, host, count(*) AS n_tasks, count(*) FILTER (WHERE NOT successful) AS n_failed,
+       CAST(sum(duration) AS BIGINT) AS sum_duration, max(duration) AS max_duration,
+       count(*) FILTER (WHERE task_locality IN (0, 1)) / count(*) AS local_share
+FROM tm GROUP BY ALL
+"""
+
+SPECULATIVE_TASKS_SQL = TASK_ROWS_SQL + """
+SELECT app_id, stage_id, count(*) AS n_speculative,
+       count(*) FILTER (WHERE end_description = 'Task Killed') AS n_killed,
+       count(*) FILTER (WHERE successful) AS n_successful
+FROM tm WHERE speculative GROUP BY ALL
+"""
+
+STAGE_ROWS_SQL = EVENTS_SQL + """,
+sm AS (
+  SELECT sc.app_id, o.job_id, sc.stage_id, sc.stage_attempt, sc.name,
+         strftime(make_timestamp(sc.submit_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS submission_time,
+         strftime(make_timestamp(sc.complete_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS completion_time,
+         CAST(trunc((sc.complete_ms - sc.submit_ms) / 1000) AS BIGINT) AS stage_duration,
+         CAST(sc.num_tasks AS INT) AS num_tasks, sc.failure IS NOT NULL AS failed,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.executorRunTime'), 0) AS executor_run_time,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.executorCpuTime'), 0) // 1000000 AS executor_cpu_time,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.jvmGCTime'), 0) AS jvm_gc_time,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.peakExecutionMemory'), 0) AS peak_execution_memory,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.input.bytesRead'), 0) AS bytes_read,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.output.bytesWritten'), 0) AS bytes_written,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.input.recordsRead'), 0) AS records_read,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.output.recordsWritten'), 0) AS records_written,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.shuffle.write.recordsWritten'), 0) AS shuffle_records_written
+  FROM (SELECT *, CAST(json_extract(accs, '$') AS VARCHAR) AS _a FROM (
+          SELECT s.*, e.json->>'$."Stage Info"."Number of Tasks"' AS num_tasks,
+                 e.json->>'$."Stage Info"."Failure Reason"' AS failure
+          FROM sc s JOIN e ON s.app_id = e.app_id AND s.pos = e.pos)) sc
+  JOIN owner o USING (app_id, stage_id, stage_attempt, pos)
+  LEFT JOIN accn a USING (app_id, stage_id, stage_attempt)
+  GROUP BY sc.app_id, o.job_id, sc.stage_id, sc.stage_attempt, sc.name, sc.submit_ms, sc.complete_ms,
+           sc.num_tasks, sc.failure
+)
+"""
+
+STAGE_METRICS_SQL = STAGE_ROWS_SQL + "SELECT * FROM sm"
+
+APPS_SQL = "a AS (SELECT DISTINCT app_id FROM e)"
+
+APP_IO_SQL = STAGE_ROWS_SQL + ", " + APPS_SQL + """
+SELECT a.app_id,
+       CAST(coalesce(sum(bytes_read), 0) AS BIGINT) AS bytes_read, CAST(coalesce(sum(bytes_written), 0) AS BIGINT) AS bytes_written,
+       CAST(coalesce(sum(records_read), 0) AS BIGINT) AS records_read, CAST(coalesce(sum(records_written), 0) AS BIGINT) AS records_written,
+       CAST(coalesce(sum(shuffle_records_written), 0) AS BIGINT) AS shuffle_records_written
+FROM a LEFT JOIN (SELECT * FROM sm WHERE regexp_matches(name, 'csv|orc|parquet|save|insert')) s USING (app_id)
+GROUP BY a.app_id
+"""
+
+JOB_IO_SQL = STAGE_ROWS_SQL + """
+SELECT app_id, job_id, CAST(sum(records_read) AS BIGINT) AS records_read, CAST(sum(bytes_read) AS BIGINT) AS bytes_read,
+       CAST(sum(records_written) AS BIGINT) AS records_written, CAST(sum(bytes_written) AS BIGINT) AS bytes_written
+FROM sm WHERE job_id IS NOT NULL GROUP BY ALL
+"""
+
+SLOWEST_STAGES_SQL = STAGE_ROWS_SQL + """
+SELECT app_id, CAST(rk AS INT) AS rank, stage_id, stage_attempt, name, stage_duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY stage_duration DESC, stage_id, stage_attempt) AS rk
+  FROM sm WHERE stage_duration IS NOT NULL) WHERE rk <= 3
+"""
+
+APP_DISTINCT_COUNTS_SQL = EVENTS_SQL + ", " + APPS_SQL + """,
+t AS (SELECT app_id, count(DISTINCT CAST(json->>'$."Task Info"."Task ID"' AS BIGINT)) AS n FROM e
+      WHERE event = 'SparkListenerTaskEnd' GROUP BY app_id),
+s AS (SELECT app_id, count(DISTINCT stage_id) AS n, count(DISTINCT job_id) AS j FROM owner GROUP BY app_id)
+SELECT a.app_id, coalesce(t.n, 0) AS number_of_tasks, coalesce(s.n, 0) AS number_of_stages, coalesce(s.j, 0) AS number_of_jobs
+FROM a LEFT JOIN t USING (app_id) LEFT JOIN s USING (app_id)
+"""
+
+APP_RECORD_COUNT_SQL = STAGE_ROWS_SQL + ", " + APPS_SQL + """,
+io AS (SELECT a.app_id, coalesce(sum(records_written), 0) AS rw
+       FROM a LEFT JOIN (SELECT * FROM sm WHERE regexp_matches(name, 'csv|orc|parquet|save|insert')) s USING (app_id)
+       GROUP BY a.app_id),
+cand AS (
+  SELECT x.app_id, arg_max(x.value, (coalesce(x.complete_ms, -4611686018427387904), x.acc_id)) AS n
+  FROM accn x JOIN sc USING (app_id, stage_id, stage_attempt)
+  WHERE x.name = 'number of output rows' AND x.value IS NOT NULL AND regexp_matches(sc.name, 'save|text')
+  GROUP BY x.app_id
+)
+SELECT io.app_id, CAST(CASE WHEN cand.n IS NULL OR cand.n = 0 THEN io.rw ELSE cand.n END AS VARCHAR) AS record_count
+FROM io LEFT JOIN cand USING (app_id)
+"""
+
+APP_SETTINGS_SQL = EVENTS_SQL + """,
+env AS (SELECT app_id, arg_max(json->'$."Spark Properties"', pos) AS p FROM e
+        WHERE event = 'SparkListenerEnvironmentUpdate' GROUP BY app_id),
+st AS (SELECT app_id, arg_min(json->>'$.User', pos) AS u FROM e
+       WHERE event = 'SparkListenerApplicationStart' GROUP BY app_id)
+SELECT env.app_id,
+       coalesce(p->>'$."spark.group"', '') AS groups, coalesce(p->>'$."spark.subGroup"', '') AS sub_groups,
+       coalesce(p->>'$."spark.jobtype"', '') AS job_type,
+       coalesce(p->>'$."spark.executor.instances"', '1') AS num_executors,
+       coalesce(p->>'$."spark.executor.cores"', '1') AS executor_cores,
+       coalesce(p->>'$."spark.executor.memory"', '1') AS executor_memory,
+       coalesce(p->>'$."spark.yarn.queue"', 'default_queue') AS queue_name, st.u AS spark_user
+FROM env LEFT JOIN st USING (app_id)
+"""
+
+APP_ACTIVITY_SQL = EVENTS_SQL + """,
+st AS (SELECT app_id, arg_min(json->>'$.User', pos) AS u, arg_min(CAST(json->>'$.Timestamp' AS BIGINT), pos) AS t0
+       FROM e WHERE event = 'SparkListenerApplicationStart' GROUP BY app_id),
+en AS (SELECT app_id, arg_max(CAST(json->>'$.Timestamp' AS BIGINT), pos) AS t1
+       FROM e WHERE event = 'SparkListenerApplicationEnd' GROUP BY app_id),
+env AS (SELECT app_id, arg_max(json->'$."Spark Properties"'->>'$."spark.app.name"', pos) AS name
+        FROM e WHERE event = 'SparkListenerEnvironmentUpdate' GROUP BY app_id),
+c AS (SELECT app_id, count(*) FILTER (WHERE event = 'SparkListenerStageCompleted') AS ns,
+             count(*) FILTER (WHERE event = 'SparkListenerTaskEnd') AS nt FROM e GROUP BY app_id)
+SELECT st.app_id, coalesce(env.name, 'default_app_name') AS app_name, st.u AS user,
+       CAST(trunc((en.t1 - st.t0) / 1000) AS BIGINT) AS app_duration,
+       CAST(coalesce(c.ns, 0) AS INT) AS number_of_stages, CAST(coalesce(c.nt, 0) AS INT) AS number_of_tasks
+FROM st LEFT JOIN en USING (app_id) LEFT JOIN env USING (app_id) LEFT JOIN c USING (app_id)
+"""
+
+EVENT_TIMELINE_SQL = EVENTS_SQL + """
+SELECT app_id, log_path, line_no,
+       CASE WHEN event LIKE '%Application%' THEN 'application' WHEN event LIKE '%Job%' THEN 'job'
+            WHEN event LIKE '%Stage%' THEN 'stage' ELSE 'task' END AS level,
+       CASE WHEN event LIKE '%End' OR event LIKE '%Completed' THEN 'end' ELSE 'start' END AS phase,
+       make_timestamp(1000 * CAST(CASE
+         WHEN event IN ('SparkListenerApplicationStart', 'SparkListenerApplicationEnd') THEN json->>'$.Timestamp'
+         WHEN event = 'SparkListenerJobStart' THEN json->>'$."Submission Time"'
+         WHEN event = 'SparkListenerJobEnd' THEN json->>'$."Completion Time"'
+         WHEN event = 'SparkListenerStageSubmitted' THEN json->>'$."Stage Info"."Submission Time"'
+         WHEN event = 'SparkListenerStageCompleted' THEN json->>'$."Stage Info"."Completion Time"'
+         WHEN event = 'SparkListenerTaskStart' THEN json->>'$."Task Info"."Launch Time"'
+         ELSE json->>'$."Task Info"."Finish Time"' END AS BIGINT)) AS time,
+       CAST(CASE WHEN event LIKE '%Job%' THEN json->>'$."Job ID"'
+                 WHEN event LIKE '%Stage%' THEN json->>'$."Stage Info"."Stage ID"'
+                 WHEN event LIKE '%Task%' THEN json->>'$."Task Info"."Task ID"' END AS BIGINT) AS id,
+       CAST(CASE WHEN event LIKE '%Stage%' THEN json->>'$."Stage Info"."Stage Attempt ID"'
+                 WHEN event LIKE '%Task%' THEN json->>'$."Stage Attempt ID"' END AS INT) AS attempt
+FROM e
+WHERE event IN ('SparkListenerApplicationStart', 'SparkListenerApplicationEnd', 'SparkListenerJobStart',
+                'SparkListenerJobEnd', 'SparkListenerStageSubmitted', 'SparkListenerStageCompleted',
+                'SparkListenerTaskStart', 'SparkListenerTaskEnd')
+"""
