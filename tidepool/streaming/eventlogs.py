@@ -22,22 +22,32 @@ def status_stream(stream: DataFrame, out: str, checkpoint: str, on_final=None) -
     the records of touched applications that have ended (to publish them).
 
     Because a touched application is recomputed from everything landed so far, the
-    order in which files arrive does not change the final table."""
+    order in which files arrive does not change the final table. Landed lines are
+    partitioned by application, so a batch reads only the history of the
+    applications it touched."""
     spark = stream.sparkSession
     landed_root = os.path.join(out, "lines")
     table = os.path.join(out, "status")
     kind = F.when(F.col("app_status") == "Complete", 2).when(F.col("app_result") == "InProgress", 1).otherwise(0)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(landed_root, batch_id))
-        touched = batch.select(app_id_of(F.col("log_path")).alias("app_id")).distinct()
-        landed = spark.read.parquet(landed_root).drop("batch_id")
-        mine = landed.join(touched, app_id_of(F.col("log_path")) == touched["app_id"], "left_semi")
-        recs = jm.current_records(materialize(mine))
-        ordered = recs.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
-        merge_latest(spark, table, ordered, ["app_id"], "_order")
-        if on_final is not None:
-            on_final(recs.where(F.col("app_status") == "Complete").select(*RECORD_NAMES), batch_id)
+        tagged = batch.withColumn("app_id", app_id_of(F.col("log_path")))
+        tagged.write.mode("overwrite").partitionBy("app_id").parquet(batch_folder(landed_root, batch_id))
+        # Applications in one micro-batch are few (bounded by the files per trigger).
+        touched = [r.app_id for r in tagged.select("app_id").distinct().collect()]
+        if not touched:
+            return
+        landed = spark.read.parquet(landed_root).where(F.col("app_id").isin(touched))
+        mine = landed.select("log_path", "line_no", "value")
+        # One row per touched application: kept for the merge and the publish step.
+        recs = jm.current_records(materialize(mine)).persist()
+        try:
+            ordered = recs.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
+            merge_latest(spark, table, ordered, ["app_id"], "_order")
+            if on_final is not None:
+                on_final(recs.where(F.col("app_status") == "Complete").select(*RECORD_NAMES), batch_id)
+        finally:
+            recs.unpersist()
 
     drain(stream.writeStream.foreachBatch(per_batch), checkpoint)
     from tidepool.sinks.tables import current

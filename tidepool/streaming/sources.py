@@ -55,3 +55,10 @@ def kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Live topic stream (needs the Kafka connector); pass ``kafka_options(...)``."""
     cols = [c.split(" ")[0] for c in ENVELOPE_SCHEMA.split(", ")]
     return spark.readStream.format("kafka").options(**options).load().select(*cols)
+
+
+def rate_stream(spark: SparkSession, rows_per_batch: int = 10, start_seconds: int = 0) -> DataFrame:
+    """Generated (timestamp, value) rows with a rising counter; ``rate-micro-batch`` gives
+    the same rows for the same batch ids, so runs are repeatable."""
+    return (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+            .option("startTimestamp", start_seconds * 1000).load())
