@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import jobmetrics as jm
 from tidepool.operators import payloads as pl
-from tidepool.session import scratch_path
+from tidepool.session import run_folder, scratch_path
 from tidepool.sinks.tables import merge_latest
 from tidepool.sinks.topics import publish
 from tidepool.sources import eventlogs as el
@@ -22,12 +22,14 @@ def _lines(spark, base_dir: str) -> DataFrame:
 
 def scheduler_event_ingest(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Good events of every application; with ``out_dir`` the typed event table
-    (partitioned by event) and the quarantine of bad lines are written there."""
+    (partitioned by event) and the quarantine of bad lines are written into a new
+    run folder there."""
     good, bad = el.ingest(lines)
     if out_dir:
-        good.write.mode("overwrite").partitionBy("event").parquet(os.path.join(out_dir, "events"))
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        return good.sparkSession.read.parquet(os.path.join(out_dir, "events")).select(
+        run = run_folder(out_dir)
+        good.write.partitionBy("event").parquet(os.path.join(run, "events"))
+        bad.write.parquet(os.path.join(run, "quarantine"))
+        return good.sparkSession.read.parquet(os.path.join(run, "events")).select(
             "app_id", "log_path", "file_seq", "line_no", "event", "json")
     return good
 
@@ -342,7 +344,8 @@ def app_documents(lines: DataFrame) -> DataFrame:
     secret = "|".join(SECRET_WORDS)
     props = F.map_filter(F.coalesce(F.col("props"), F.create_map().cast("map<string,string>")),
                          lambda k, v: ~F.lower(k).rlike(secret))
-    doc = F.to_json(F.struct(*[F.col(c) for c in RECORD_NAMES], props.alias("properties")))
+    doc = F.to_json(F.struct(*[F.col(c) for c in RECORD_NAMES], props.alias("properties")),
+                    {"ignoreNullFields": "false"})
     return final.join(env, "app_id", "left").select("app_id", doc.alias("document"))
 
 

@@ -112,7 +112,10 @@ def request_log_avro_encode_job(spark, base_dir: str) -> DataFrame:
 def daily_summary(decoded: DataFrame) -> DataFrame:
     """Requests, distinct visitors and flag counts per UTC day, country, request type.
     Redelivered records (same transaction_id) count once."""
-    rows = decoded.where(F.col("visitor_id").isNotNull()).dropDuplicates(["transaction_id"])
+    cols = ["transaction_id", "logged_at", "country", "request_type", "visitor_id", "is_blocked", "is_fraud", "is_bid"]
+    # Redeliveries carry equal fields, so whole-row distinct() keeps one per transaction
+    # and plans as a hash aggregation.
+    rows = decoded.where(F.col("visitor_id").isNotNull()).select(*cols).distinct()
     return rows.groupBy(utc_date_of_millis(F.col("logged_at")).alias("day"), "country", "request_type").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("visitor_id").alias("visitors"),

@@ -137,7 +137,7 @@ def event_log_stream_summary_job(spark, base_dir: str, workdir: str | None = Non
 
 
 def rate_query_group_demo_job(spark, base_dir: str, workdir: str | None = None,
-                              deadlines: tuple[float, ...] = (2.0, 4.0, 6.0)) -> DataFrame:
+                              deadlines: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
     """Several streaming queries over the replayed topics run together; each is stopped
     at its own deadline, all are awaited, and how each ended is reported."""
     w = _workdir(spark, "query_group", workdir)
@@ -149,7 +149,8 @@ def rate_query_group_demo_job(spark, base_dir: str, workdir: str | None = None,
             s = file_stream(spark, folder)
             counts = s.groupBy("topic").count()
             return (counts.writeStream.outputMode("complete").queryName(f"topic_counts_{i}")
-                    .foreachBatch(lambda b, bid: b.write.mode("overwrite").parquet(os.path.join(w, f"q{i}")))
+                    .foreachBatch(lambda b, bid: b.write.mode("overwrite").parquet(
+                        batch_folder(os.path.join(w, f"q{i}"), bid)))
                     .option("checkpointLocation", os.path.join(w, f"checkpoint_{i}"))
                     .trigger(processingTime="1 second").start())
         return start

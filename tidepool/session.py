@@ -51,6 +51,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "tidepool", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def run_folder(out_dir: str) -> str:
+    """A new folder under ``out_dir`` for one run's side outputs, so a run never
+    replaces files it did not write."""
+    import time
+    return os.path.join(out_dir, f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -65,5 +65,13 @@ def run_group(starters: Sequence[tuple[str, Callable[[], StreamingQuery], float]
     return report
 
 
+def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The output of the highest committed micro-batch under ``root``."""
+    from pyspark.sql import functions as F
+    all_batches = spark.read.parquet(root)
+    last = all_batches.agg(F.max("batch_id")).first()[0]
+    return all_batches.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(root)

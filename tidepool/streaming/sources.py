@@ -31,7 +31,7 @@ def stage_topic_replay(envelope: DataFrame, folder: str, records_per_file: int)
         recs = distinct_records(envelope)
         n_parts = max(1, spark.sparkContext.defaultParallelism)
         (recs.repartitionByRange(n_parts, *RECORD_KEY).sortWithinPartitions(*RECORD_KEY)
-         .write.mode("overwrite").option("maxRecordsPerFile", int(records_per_file)).parquet(folder))
+         .write.option("maxRecordsPerFile", int(records_per_file)).parquet(folder))
     return folder
 
 
@@ -41,7 +41,7 @@ def stage_line_replay(lines: DataFrame, folder: str, files: int | None = None) -
     if not _done(spark, folder):
         n = files or max(1, spark.sparkContext.defaultParallelism)
         lines.repartition(n, "log_path").sortWithinPartitions("log_path", "line_no") \
-            .write.mode("overwrite").parquet(folder)
+            .write.parquet(folder)
     return folder
 
 
