@@ -61,6 +61,30 @@ RECORD_COLUMNS = [
 ]
 
 
+def memoized(build):
+    """Build a table from the event source once per source DataFrame.
+
+    The same intermediate (stage attempts, owners, job ends, ...) feeds many tables of
+    one job; reusing one DataFrame object keeps the sub-plans identical, so Spark
+    reuses their shuffles instead of recomputing them for every table."""
+    import functools
+
+    @functools.wraps(build)
+    def wrapper(lines: DataFrame) -> DataFrame:
+        cache = getattr(lines, "_tidepool_memo", None)
+        if cache is None:
+            cache = {}
+            try:
+                lines._tidepool_memo = cache
+            except AttributeError:
+                return build(lines)
+        if build.__name__ not in cache:
+            cache[build.__name__] = build(lines)
+        return cache[build.__name__]
+
+    return wrapper
+
+
 def whole_number(text: Column) -> Column:
     """Text of an optional minus sign and digits within bigint range, as a long."""
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
@@ -70,6 +94,7 @@ def whole_number(text: Column) -> Column:
 # Applications
 # ---------------------------------------------------------------------------
 
+@memoized
 def apps_with_events(lines: DataFrame) -> DataFrame:
     """Distinct app_id of applications with at least one good event line.
 
@@ -80,6 +105,7 @@ def apps_with_events(lines: DataFrame) -> DataFrame:
     return el._checked(lines).where(F.col("reason").isNull()).select("app_id").distinct()
 
 
+@memoized
 def app_starts(lines: DataFrame) -> DataFrame:
     """One row per application with a start event: name, start time, user, line position."""
     ev = el.parse(el.events_of(lines, [el.APP_START]), el.APP_START_SCHEMA)
@@ -90,6 +116,7 @@ def app_starts(lines: DataFrame) -> DataFrame:
     return ev.groupBy("app_id").agg(first.alias("s")).select("app_id", "s.*")
 
 
+@memoized
 def app_ends(lines: DataFrame) -> DataFrame:
     ev = el.parse(el.events_of(lines, [el.APP_END]), el.APP_END_SCHEMA)
     last = F.max_by(F.struct(F.col("e.Timestamp").alias("end_ms"), F.col("pos").alias("end_pos")),
@@ -97,6 +124,7 @@ def app_ends(lines: DataFrame) -> DataFrame:
     return ev.groupBy("app_id").agg(last.alias("x")).select("app_id", "x.*")
 
 
+@memoized
 def environment(lines: DataFrame) -> DataFrame:
     """The Spark properties of each application's last environment event."""
     ev = el.parse(el.events_of(lines, [el.ENV_UPDATE]), el.ENV_SCHEMA)
@@ -109,6 +137,7 @@ def settings_columns(props: Column) -> list[Column]:
             for name, key, default in APP_SETTINGS]
 
 
+@memoized
 def app_settings(lines: DataFrame) -> DataFrame:
     """Grouping labels, executor sizing and queue from the last environment event."""
     env = environment(lines)
@@ -121,6 +150,7 @@ def app_settings(lines: DataFrame) -> DataFrame:
 # Jobs and stage ownership
 # ---------------------------------------------------------------------------
 
+@memoized
 def job_starts(lines: DataFrame) -> DataFrame:
     ev = el.parse(el.events_of(lines, [el.JOB_START]), el.JOB_START_SCHEMA)
     return ev.select("app_id", F.col("e.`Job ID`").alias("job_id"),
@@ -128,6 +158,7 @@ def job_starts(lines: DataFrame) -> DataFrame:
                      F.col("e.`Stage IDs`").alias("stage_ids"), "pos")
 
 
+@memoized
 def job_ends(lines: DataFrame) -> DataFrame:
     ev = el.parse(el.events_of(lines, [el.JOB_END]), el.JOB_END_SCHEMA)
     return ev.select("app_id", F.col("e.`Job ID`").alias("job_id"),
@@ -136,6 +167,7 @@ def job_ends(lines: DataFrame) -> DataFrame:
                      F.col("e.`Job Result`.Exception.Message").alias("failure_message"), "pos")
 
 
+@memoized
 def owner_candidates(lines: DataFrame) -> DataFrame:
     """Per (app_id, stage_id): the job starts that list the stage, as a small array of
     (position, job id). It has one row per stage, so joining it never multiplies rows."""
@@ -154,6 +186,7 @@ def with_owner(rows: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.withColumn("job_id", F.array_max(earlier)["job_id"]).drop("_cands")
 
 
+@memoized
 def job_metrics(lines: DataFrame) -> DataFrame:
     """One row per job with both a start and an end event."""
     s = job_starts(lines).select("app_id", "job_id", "submit_ms")
@@ -170,6 +203,7 @@ def job_metrics(lines: DataFrame) -> DataFrame:
 # Stages
 # ---------------------------------------------------------------------------
 
+@memoized
 def stage_completions(lines: DataFrame) -> DataFrame:
     """Raw completed stage attempts: ids, name, times in ms, parents, accumulables."""
     ev = el.parse(el.events_of(lines, [el.STAGE_COMPLETED]), el.STAGE_SCHEMA)
@@ -193,6 +227,7 @@ def accumulator_value(accs: Column, name: str) -> Column:
     return F.coalesce(whole_number(F.try_element_at(hits, F.lit(1))["Value"]), F.lit(0).cast("long"))
 
 
+@memoized
 def stage_attempts(lines: DataFrame) -> DataFrame:
     """Completed stage attempts with owning job and measures (internal columns kept)."""
     sc = with_owner(stage_completions(lines), owner_candidates(lines))
@@ -202,6 +237,7 @@ def stage_attempts(lines: DataFrame) -> DataFrame:
         "executor_cpu_time", int_div(F.col("executor_cpu_ns"), 1_000_000))
 
 
+@memoized
 def stage_metrics(lines: DataFrame) -> DataFrame:
     """One row per completed stage attempt, failed ones included."""
     st = stage_attempts(lines)
@@ -217,6 +253,7 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
         "bytes_read", "bytes_written", "records_read", "records_written", "shuffle_records_written")
 
 
+@memoized
 def stage_accumulators(lines: DataFrame) -> DataFrame:
     """Accumulators of completed stage attempts that hold whole numbers."""
     sc = stage_completions(lines).select("app_id", "stage_id", "stage_attempt", "complete_ms",
@@ -226,6 +263,7 @@ def stage_accumulators(lines: DataFrame) -> DataFrame:
                      "complete_ms").where(F.col("value").isNotNull())
 
 
+@memoized
 def stage_owner(lines: DataFrame) -> DataFrame:
     return with_owner(stage_completions(lines), owner_candidates(lines)).select(
         "app_id", "stage_id", "stage_attempt", "job_id")
@@ -235,6 +273,7 @@ def stage_owner(lines: DataFrame) -> DataFrame:
 # Tasks
 # ---------------------------------------------------------------------------
 
+@memoized
 def task_ends(lines: DataFrame) -> DataFrame:
     ev = el.parse(el.events_of(lines, [el.TASK_END]), el.TASK_END_SCHEMA)
     ti, r = "e.`Task Info`", "e.`Task End Reason`"
@@ -262,6 +301,7 @@ def locality_code(name: Column) -> Column:
     return F.try_element_at(codes, name)
 
 
+@memoized
 def task_metrics(lines: DataFrame) -> DataFrame:
     """One row per finished task attempt."""
     t = with_owner(task_ends(lines), owner_candidates(lines))
@@ -288,6 +328,7 @@ def task_metrics(lines: DataFrame) -> DataFrame:
 # Application roll-ups
 # ---------------------------------------------------------------------------
 
+@memoized
 def app_resources(lines: DataFrame) -> DataFrame:
     """CPU and run seconds, GC ms and summed peak memory (KiB) over stage attempts."""
     st = stage_attempts(lines)
@@ -300,6 +341,7 @@ def app_resources(lines: DataFrame) -> DataFrame:
                       int_div(F.col("peak_bytes"), 1024).alias("memory_usage"))
 
 
+@memoized
 def app_distinct_counts(lines: DataFrame) -> DataFrame:
     tasks = task_ends(lines).groupBy("app_id").agg(F.countDistinct("task_id").alias("number_of_tasks"))
     owned = stage_owner(lines)
@@ -310,6 +352,7 @@ def app_distinct_counts(lines: DataFrame) -> DataFrame:
                                   for c in ("number_of_tasks", "number_of_stages", "number_of_jobs")])
 
 
+@memoized
 def job_io(lines: DataFrame) -> DataFrame:
     st = stage_attempts(lines).where(F.col("job_id").isNotNull())
     return st.groupBy("app_id", "job_id").agg(
@@ -323,6 +366,7 @@ def is_io_stage(name: Column) -> Column:
     return F.coalesce(name.rlike(IO_STAGE_PATTERN), F.lit(False))
 
 
+@memoized
 def app_io(lines: DataFrame) -> DataFrame:
     st = stage_attempts(lines).where(is_io_stage(F.col("name")))
     sums = st.groupBy("app_id").agg(*[F.sum(c).alias(c) for c in IO_COLUMNS])
@@ -330,6 +374,7 @@ def app_io(lines: DataFrame) -> DataFrame:
     return out.select("app_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in IO_COLUMNS])
 
 
+@memoized
 def app_record_count(lines: DataFrame) -> DataFrame:
     """Output rows of the last write stage; app_io's records written when none or 0."""
     accs = stage_accumulators(lines).where(F.col("name") == OUTPUT_ROWS)
@@ -344,6 +389,7 @@ def app_record_count(lines: DataFrame) -> DataFrame:
     return out.select("app_id", rc.cast("string").alias("record_count"))
 
 
+@memoized
 def app_outcome(lines: DataFrame) -> DataFrame:
     je = job_ends(lines)
     failed = F.col("job_result") == "JobFailed"
@@ -366,6 +412,7 @@ def _record(cols: dict[str, Column]) -> list[Column]:
     return [cols[name].cast(t).alias(name) for name, t in RECORD_COLUMNS]
 
 
+@memoized
 def _identity(lines: DataFrame) -> DataFrame:
     """Start event joined with the last environment event's settings."""
     starts = app_starts(lines)
@@ -384,6 +431,7 @@ def _common(extra: dict[str, Column]) -> list[Column]:
     return _record(base)
 
 
+@memoized
 def app_start_record(lines: DataFrame) -> DataFrame:
     """The record published when an application starts: identity, settings, zeros."""
     zero = F.lit(0)
@@ -406,6 +454,7 @@ def _first_seen(rows: DataFrame, id_col: str, measure: str) -> DataFrame:
     return first.select("app_id", "pos", F.lit(1).cast("long").alias(measure))
 
 
+@memoized
 def _contributions(lines: DataFrame) -> DataFrame:
     st = stage_attempts(lines)
     io = is_io_stage(F.col("name"))
@@ -428,6 +477,7 @@ def _contributions(lines: DataFrame) -> DataFrame:
     return out
 
 
+@memoized
 def app_progress(lines: DataFrame) -> DataFrame:
     """A cumulative running record at each job end of applications with a start event.
 
@@ -456,6 +506,7 @@ def app_progress(lines: DataFrame) -> DataFrame:
     return out
 
 
+@memoized
 def app_final_record(lines: DataFrame) -> DataFrame:
     """The 'Complete' record of each application with both a start and an end event."""
     ident = _identity(lines).join(app_ends(lines), "app_id")
@@ -482,6 +533,7 @@ def app_final_record(lines: DataFrame) -> DataFrame:
         F.col("end_pos").alias("record_pos"))
 
 
+@memoized
 def current_records(lines: DataFrame) -> DataFrame:
     """Latest record per application: final if it ended, else its last progress
     record, else its start record (``record_pos`` orders them)."""
