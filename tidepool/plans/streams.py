@@ -145,17 +145,18 @@ def rate_query_group_demo_job(spark, base_dir: str, workdir: str | None = None,
                                 os.path.join(w, "replay"), REPLAY_BATCH)
 
     def starter(i: int):
+        def tally(batch: DataFrame, batch_id: int) -> None:
+            batch.groupBy("topic").count().write.mode("overwrite").parquet(
+                batch_folder(os.path.join(w, f"q{i}"), batch_id))
+
         def start():
             s = file_stream(spark, folder)
-            counts = s.groupBy("topic").count()
-            return (counts.writeStream.outputMode("complete").queryName(f"topic_counts_{i}")
-                    .foreachBatch(lambda b, bid: b.write.mode("overwrite").parquet(
-                        batch_folder(os.path.join(w, f"q{i}"), bid)))
+            return (s.writeStream.queryName(f"topic_tally_{i}").foreachBatch(tally)
                     .option("checkpointLocation", os.path.join(w, f"checkpoint_{i}"))
                     .trigger(processingTime="1 second").start())
         return start
 
-    report = run_group([(f"topic_counts_{i}", starter(i), d) for i, d in enumerate(deadlines)])
+    report = run_group([(f"topic_tally_{i}", starter(i), d) for i, d in enumerate(deadlines)])
     return spark.createDataFrame(report, "name string, query_id string, run_id string, deadline_s double, "
                                          "batches int, input_rows long, active boolean, failed boolean, "
                                          "error string")
