@@ -137,7 +137,7 @@ def task_duration_quantiles_job(spark, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the line table, used to cross-check the jobs.
+# The same tables in DuckDB SQL over the line table, used to cross-check the jobs.
 # ---------------------------------------------------------------------------
 
 EVENTS_SQL = r"""
