@@ -84,3 +84,8 @@ def test_materialized_events_give_same_records(spark):
     direct = sorted(map(tuple, jm.current_records(lines).drop("record_pos").collect()))
     via = sorted(map(tuple, jm.current_records(el.materialize(lines)).drop("record_pos").collect()))
     assert direct == via and len(direct) == 1
+
+
+def test_stage_task_skew(spark):
+    rows = {r.stage_id: r for r in jm.stage_task_skew(lines_df(spark)).collect()}
+    assert rows[0].n_tasks == 2 and rows[0].max_ms == 1700 and 2 not in rows

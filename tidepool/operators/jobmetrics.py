@@ -714,3 +714,17 @@ def stage_dependency_depth(lines: DataFrame) -> DataFrame:
                        F.explode_outer("stage_ids").alias("stage_id"))
     edges = listed.join(parents, ["app_id", "stage_id"], "left")
     return edges.groupBy("app_id", "job_id").applyInPandas(_longest_chain, DEPTH_SCHEMA)
+
+
+def stage_task_skew(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stage attempt: successful tasks, approximate median and exact longest task
+    time in ms, and their ratio, to find stages held up by a few slow tasks."""
+    t = task_ends(lines).where(~F.coalesce(F.col("failed"), F.lit(False))
+                               & ~F.coalesce(F.col("killed"), F.lit(False)))
+    d = (F.col("finish_ms") - F.col("launch_ms")).alias("d")
+    agg = t.select("app_id", "stage_id", "stage_attempt", d).where(F.col("d").isNotNull()) \
+        .groupBy("app_id", "stage_id", "stage_attempt").agg(
+            F.count(F.lit(1)).alias("n_tasks"), F.percentile_approx("d", 0.5, accuracy).alias("median_ms"),
+            F.max("d").alias("max_ms"))
+    ratio = F.when(F.col("median_ms") > 0, F.col("max_ms") / F.col("median_ms"))
+    return agg.withColumn("skew", ratio)

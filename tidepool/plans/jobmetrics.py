@@ -561,3 +561,8 @@ WHERE event IN ('SparkListenerApplicationStart', 'SparkListenerApplicationEnd',
                 'SparkListenerJobEnd', 'SparkListenerStageSubmitted', 'SparkListenerStageCompleted',
                 'SparkListenerTaskStart', 'SparkListenerTaskEnd')
 """
+
+
+def stage_task_skew_job(spark, base_dir: str) -> DataFrame:
+    """Per stage attempt: longest versus median successful task time."""
+    return jm.stage_task_skew(_lines(spark, base_dir))
