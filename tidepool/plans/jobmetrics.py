@@ -566,3 +566,130 @@ WHERE event IN ('SparkListenerApplicationStart', 'SparkListenerApplicationEnd',
 def stage_task_skew_job(spark, base_dir: str) -> DataFrame:
     """Per stage attempt: longest versus median successful task time."""
     return jm.stage_task_skew(_lines(spark, base_dir))
+
+RECORD_PARTS_SQL = STAGE_ROWS_SQL + r""",
+st AS (SELECT app_id, arg_min(json->>'$."App Name"', pos) AS app_name,
+              arg_min(CAST(json->>'$.Timestamp' AS BIGINT), pos) AS start_ms,
+              arg_min(json->>'$.User', pos) AS usr
+       FROM e WHERE event = 'SparkListenerApplicationStart' GROUP BY app_id),
+en AS (SELECT app_id, arg_max(CAST(json->>'$.Timestamp' AS BIGINT), pos) AS end_ms
+       FROM e WHERE event = 'SparkListenerApplicationEnd' GROUP BY app_id),
+env AS (SELECT app_id, arg_max(json->'$."Spark Properties"', pos) AS p FROM e
+        WHERE event = 'SparkListenerEnvironmentUpdate' GROUP BY app_id),
+ident AS (
+  SELECT st.*, strftime(make_timestamp(start_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS start_txt,
+         coalesce(p->>'$."spark.group"', '') AS groups, coalesce(p->>'$."spark.subGroup"', '') AS sub_groups,
+         coalesce(p->>'$."spark.jobtype"', '') AS job_type,
+         coalesce(p->>'$."spark.executor.instances"', '1') AS num_executors,
+         coalesce(p->>'$."spark.executor.cores"', '1') AS executor_cores,
+         coalesce(p->>'$."spark.executor.memory"', '1') AS executor_memory,
+         coalesce(p->>'$."spark.yarn.queue"', 'default_queue') AS queue_name
+  FROM st LEFT JOIN env USING (app_id)
+),
+smp AS (
+  SELECT sc.app_id, sc.pos, sc.stage_id, o.job_id,
+         regexp_matches(sc.name, 'csv|orc|parquet|save|insert') AS io,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.executorCpuTime'), 0) // 1000000 AS cpu_ms,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.executorRunTime'), 0) AS run_ms,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.peakExecutionMemory'), 0) AS peak,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.input.bytesRead'), 0) AS br,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.output.bytesWritten'), 0) AS bw,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.input.recordsRead'), 0) AS rr,
+         coalesce(max(a.value) FILTER (WHERE a.name = 'internal.metrics.output.recordsWritten'), 0) AS rw
+  FROM sc JOIN owner o USING (app_id, stage_id, stage_attempt, pos)
+  LEFT JOIN accn a USING (app_id, stage_id, stage_attempt)
+  GROUP BY sc.app_id, sc.pos, sc.stage_id, o.job_id, sc.name
+),
+contrib AS (
+  SELECT app_id, pos, cpu_ms, run_ms, peak, CASE WHEN io THEN br ELSE 0 END AS br,
+         CASE WHEN io THEN bw ELSE 0 END AS bw, CASE WHEN io THEN rr ELSE 0 END AS rr,
+         CASE WHEN io THEN rw ELSE 0 END AS rw, 0 AS nt, 0 AS ns, 0 AS nj FROM smp
+  UNION ALL
+  SELECT app_id, min(pos), 0, 0, 0, 0, 0, 0, 0, 1, 0, 0 FROM e WHERE event = 'SparkListenerTaskEnd'
+  GROUP BY app_id, CAST(json->>'$."Task Info"."Task ID"' AS BIGINT)
+  UNION ALL
+  SELECT app_id, min(pos), 0, 0, 0, 0, 0, 0, 0, 0, 1, 0 FROM smp GROUP BY app_id, stage_id
+  UNION ALL
+  SELECT app_id, min(pos), 0, 0, 0, 0, 0, 0, 0, 0, 0, 1 FROM smp WHERE job_id IS NOT NULL GROUP BY app_id, job_id
+),
+je AS (
+  SELECT app_id, pos, CAST(json->>'$."Job ID"' AS INT) AS job_id,
+         CAST(json->>'$."Completion Time"' AS BIGINT) AS complete_ms,
+         json->>'$."Job Result".Result' AS job_result, json->>'$."Job Result".Exception.Message' AS msg
+  FROM e WHERE event = 'SparkListenerJobEnd'
+)
+"""
+
+APP_START_RECORD_SQL = RECORD_PARTS_SQL + """
+SELECT app_id, app_name, groups, sub_groups, job_type, start_txt AS app_start_time, start_txt AS app_end_time,
+       0 AS app_duration, 0 AS cpu_time, 0 AS run_time, 0 AS memory_usage, 'Running' AS app_status,
+       '' AS app_result, '' AS failure_reason, '0' AS record_count, num_executors, executor_cores,
+       executor_memory, queue_name, usr AS spark_user_name, 0 AS number_of_tasks, 0 AS number_of_stages,
+       0 AS number_of_jobs, 0 AS bytes_read, 0 AS bytes_written, 0 AS records_read, 0 AS records_written
+FROM ident
+"""
+
+APP_PROGRESS_ROWS_SQL = RECORD_PARTS_SQL + """,
+cum AS (
+  SELECT je.app_id, je.pos, je.job_id, je.complete_ms,
+         coalesce(sum(c.cpu_ms), 0) AS cpu_ms, coalesce(sum(c.run_ms), 0) AS run_ms, coalesce(sum(c.peak), 0) AS peak,
+         coalesce(sum(c.br), 0) AS br, coalesce(sum(c.bw), 0) AS bw, coalesce(sum(c.rr), 0) AS rr,
+         coalesce(sum(c.rw), 0) AS rw, coalesce(sum(c.nt), 0) AS nt, coalesce(sum(c.ns), 0) AS ns,
+         coalesce(sum(c.nj), 0) AS nj
+  FROM je LEFT JOIN contrib c ON c.app_id = je.app_id AND c.pos <= je.pos
+  GROUP BY je.app_id, je.pos, je.job_id, je.complete_ms
+)
+SELECT i.app_id, app_name, groups, sub_groups, job_type, start_txt AS app_start_time, start_txt AS app_end_time,
+       CAST(trunc((complete_ms - start_ms) / 1000) AS INT) AS app_duration,
+       CAST(cpu_ms // 1000 AS INT) AS cpu_time, CAST(run_ms // 1000 AS INT) AS run_time,
+       CAST(peak // 1024 AS INT) AS memory_usage, 'Running' AS app_status, 'InProgress' AS app_result,
+       '' AS failure_reason, '0' AS record_count, num_executors, executor_cores, executor_memory, queue_name,
+       usr AS spark_user_name, CAST(nt AS INT) AS number_of_tasks, CAST(ns AS INT) AS number_of_stages,
+       CAST(nj AS INT) AS number_of_jobs, CAST(br AS BIGINT) AS bytes_read, CAST(bw AS BIGINT) AS bytes_written,
+       CAST(rr AS BIGINT) AS records_read, CAST(rw AS BIGINT) AS records_written, job_id, pos AS _pos
+FROM cum JOIN ident i USING (app_id)
+"""
+
+APP_PROGRESS_SQL = "SELECT * EXCLUDE (_pos) FROM (" + APP_PROGRESS_ROWS_SQL + ") p"
+
+APP_FINAL_RECORD_SQL = RECORD_PARTS_SQL + """,
+tot AS (
+  SELECT app_id, sum(cpu_ms) AS cpu_ms, sum(run_ms) AS run_ms, sum(peak) AS peak, sum(br) AS br, sum(bw) AS bw,
+         sum(rr) AS rr, sum(rw) AS rw, sum(nt) AS nt, sum(ns) AS ns, sum(nj) AS nj
+  FROM contrib GROUP BY app_id
+),
+f AS (SELECT app_id, arg_min(coalesce(msg, ''), (complete_ms, job_id)) AS failure_reason
+      FROM je WHERE job_result = 'JobFailed' GROUP BY app_id),
+cand AS (
+  SELECT x.app_id, arg_max(x.value, (coalesce(x.complete_ms, -4611686018427387904), x.acc_id)) AS n
+  FROM accn x JOIN sc USING (app_id, stage_id, stage_attempt)
+  WHERE x.name = 'number of output rows' AND x.value IS NOT NULL AND regexp_matches(sc.name, 'save|text')
+  GROUP BY x.app_id
+)
+SELECT i.app_id, app_name, groups, sub_groups, job_type, start_txt AS app_start_time,
+       strftime(make_timestamp(end_ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') AS app_end_time,
+       CAST(trunc((end_ms - start_ms) / 1000) AS INT) AS app_duration,
+       CAST(coalesce(cpu_ms, 0) // 1000 AS INT) AS cpu_time, CAST(coalesce(run_ms, 0) // 1000 AS INT) AS run_time,
+       CAST(coalesce(peak, 0) // 1024 AS INT) AS memory_usage, 'Complete' AS app_status,
+       CASE WHEN f.app_id IS NULL THEN 'Success' ELSE 'Failed' END AS app_result,
+       coalesce(f.failure_reason, '') AS failure_reason,
+       CAST(CASE WHEN cand.n IS NULL OR cand.n = 0 THEN coalesce(rw, 0) ELSE cand.n END AS VARCHAR) AS record_count,
+       num_executors, executor_cores, executor_memory, queue_name, usr AS spark_user_name,
+       CAST(coalesce(nt, 0) AS INT) AS number_of_tasks, CAST(coalesce(ns, 0) AS INT) AS number_of_stages,
+       CAST(coalesce(nj, 0) AS INT) AS number_of_jobs, CAST(coalesce(br, 0) AS BIGINT) AS bytes_read,
+       CAST(coalesce(bw, 0) AS BIGINT) AS bytes_written, CAST(coalesce(rr, 0) AS BIGINT) AS records_read,
+       CAST(coalesce(rw, 0) AS BIGINT) AS records_written
+FROM ident i JOIN en USING (app_id) LEFT JOIN tot USING (app_id) LEFT JOIN f USING (app_id)
+LEFT JOIN cand USING (app_id)
+"""
+
+APP_STATUS_SQL = ("WITH fin AS (" + APP_FINAL_RECORD_SQL + "), prog AS (" + APP_PROGRESS_ROWS_SQL
+                  + "), st AS (" + APP_START_RECORD_SQL + """),
+lastp AS (SELECT * EXCLUDE (job_id, _pos, rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY _pos DESC) AS rn FROM prog) WHERE rn = 1)
+SELECT * FROM fin
+UNION ALL
+SELECT * FROM lastp WHERE app_id NOT IN (SELECT app_id FROM fin)
+UNION ALL
+SELECT * FROM st WHERE app_id NOT IN (SELECT app_id FROM fin) AND app_id NOT IN (SELECT app_id FROM lastp)
+""")
