@@ -693,3 +693,26 @@ SELECT * FROM lastp WHERE app_id NOT IN (SELECT app_id FROM fin)
 UNION ALL
 SELECT * FROM st WHERE app_id NOT IN (SELECT app_id FROM fin) AND app_id NOT IN (SELECT app_id FROM lastp)
 """)
+
+STAGE_DEPTH_SQL = "WITH RECURSIVE " + EVENTS_SQL.strip()[len("WITH "):] + """,
+jobs AS (SELECT app_id, CAST(json->>'$."Job ID"' AS INT) AS job_id,
+                CAST(json->'$."Stage IDs"' AS INT[]) AS ids FROM e WHERE event = 'SparkListenerJobStart'),
+listed AS (SELECT app_id, job_id, unnest(ids) AS stage_id FROM jobs),
+par AS (SELECT DISTINCT app_id, stage_id, parent FROM (
+          SELECT app_id, CAST(json->>'$."Stage Info"."Stage ID"' AS INT) AS stage_id,
+                 unnest(CAST(json->'$."Stage Info"."Parent IDs"' AS INT[])) AS parent
+          FROM e WHERE event IN ('SparkListenerStageSubmitted', 'SparkListenerStageCompleted'))),
+edges AS (SELECT DISTINCT l.app_id, l.job_id, l.stage_id, p.parent
+          FROM listed l JOIN par p ON p.app_id = l.app_id AND p.stage_id = l.stage_id
+          JOIN listed l2 ON l2.app_id = l.app_id AND l2.job_id = l.job_id AND l2.stage_id = p.parent),
+chain(app_id, job_id, stage_id, depth) AS (
+  SELECT DISTINCT app_id, job_id, stage_id, 1 FROM listed
+  UNION
+  SELECT e2.app_id, e2.job_id, e2.stage_id, c.depth + 1 FROM edges e2
+  JOIN chain c ON c.app_id = e2.app_id AND c.job_id = e2.job_id AND c.stage_id = e2.parent
+  WHERE c.depth < 10000)
+SELECT j.app_id, j.job_id, CAST(len(coalesce(j.ids, [])) AS INT) AS n_stages,
+       CAST(coalesce(max(c.depth), 0) AS INT) AS depth
+FROM jobs j LEFT JOIN chain c USING (app_id, job_id)
+GROUP BY j.app_id, j.job_id, j.ids
+"""
