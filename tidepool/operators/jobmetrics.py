@@ -408,8 +408,20 @@ def app_outcome(lines: DataFrame) -> DataFrame:
 # Application records (27 fields)
 # ---------------------------------------------------------------------------
 
+INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
+
+
+def checked_int(col: Column, name: str) -> Column:
+    """Cast to int, raising instead of wrapping when the value does not fit (whatever
+    the session's ANSI setting)."""
+    fits = col.isNull() | col.cast("long").between(*INT_RANGE)
+    return F.when(fits, col.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{name} does not fit an int: "), col.cast("string")))).cast("int")
+
+
 def _record(cols: dict[str, Column]) -> list[Column]:
-    return [cols[name].cast(t).alias(name) for name, t in RECORD_COLUMNS]
+    return [(checked_int(cols[name], name) if t == "int" else cols[name].cast(t)).alias(name)
+            for name, t in RECORD_COLUMNS]
 
 
 @memoized
