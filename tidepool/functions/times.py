@@ -31,6 +31,7 @@ def format_millis(ms: Column) -> Column:
 
 
 def millis_to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(ms)
 
 

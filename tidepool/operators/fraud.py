@@ -21,14 +21,17 @@ FLAGS = ["blocked", "bid", "has_network", "has_referrer", "has_description", "ha
 
 
 def flag(c: str):
+    """A boolean column as 0.0/1.0 (null as 0)."""
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
 
 def present(c: str):
+    """1.0 when a column is not null."""
     return F.col(c).isNotNull().cast("double")
 
 
 def features(decoded: DataFrame) -> DataFrame:
+    """One row per transaction with the label, model inputs and the held-out flag."""
     return decoded.where(F.col("visitor_id").isNotNull()).dropDuplicates(["transaction_id"]).select(
         "partition", "offset", "transaction_id",
         F.coalesce(F.col("is_fraud").cast("double"), F.lit(0.0)).alias("label"),

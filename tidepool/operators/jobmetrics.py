@@ -118,6 +118,7 @@ def app_starts(lines: DataFrame) -> DataFrame:
 
 @memoized
 def app_ends(lines: DataFrame) -> DataFrame:
+    """Each application's end time and line position (the last end event)."""
     ev = el.parse(el.events_of(lines, [el.APP_END]), el.APP_END_SCHEMA)
     last = F.max_by(F.struct(F.col("e.Timestamp").alias("end_ms"), F.col("pos").alias("end_pos")),
                     F.col("pos"))
@@ -133,6 +134,7 @@ def environment(lines: DataFrame) -> DataFrame:
 
 
 def settings_columns(props: Column) -> list[Column]:
+    """Setting columns taken from a Spark properties map, with their defaults."""
     return [F.coalesce(F.try_element_at(props, F.lit(key)), F.lit(default)).alias(name)
             for name, key, default in APP_SETTINGS]
 
@@ -152,6 +154,7 @@ def app_settings(lines: DataFrame) -> DataFrame:
 
 @memoized
 def job_starts(lines: DataFrame) -> DataFrame:
+    """Job start events: job id, submission time, listed stage ids, line position."""
     ev = el.parse(el.events_of(lines, [el.JOB_START]), el.JOB_START_SCHEMA)
     return ev.select("app_id", F.col("e.`Job ID`").alias("job_id"),
                      F.col("e.`Submission Time`").alias("submit_ms"),
@@ -160,6 +163,7 @@ def job_starts(lines: DataFrame) -> DataFrame:
 
 @memoized
 def job_ends(lines: DataFrame) -> DataFrame:
+    """Job end events: job id, completion time, result and failure message."""
     ev = el.parse(el.events_of(lines, [el.JOB_END]), el.JOB_END_SCHEMA)
     return ev.select("app_id", F.col("e.`Job ID`").alias("job_id"),
                      F.col("e.`Completion Time`").alias("complete_ms"),
@@ -265,6 +269,7 @@ def stage_accumulators(lines: DataFrame) -> DataFrame:
 
 @memoized
 def stage_owner(lines: DataFrame) -> DataFrame:
+    """The owning job of each completed stage attempt."""
     return with_owner(stage_completions(lines), owner_candidates(lines)).select(
         "app_id", "stage_id", "stage_attempt", "job_id")
 
@@ -275,6 +280,7 @@ def stage_owner(lines: DataFrame) -> DataFrame:
 
 @memoized
 def task_ends(lines: DataFrame) -> DataFrame:
+    """Task end events with stage, times, placement, flags and end reason."""
     ev = el.parse(el.events_of(lines, [el.TASK_END]), el.TASK_END_SCHEMA)
     ti, r = "e.`Task Info`", "e.`Task End Reason`"
     return ev.select(
@@ -297,6 +303,7 @@ def task_ends(lines: DataFrame) -> DataFrame:
 
 
 def locality_code(name: Column) -> Column:
+    """Task locality name as its code (PROCESS_LOCAL 0 ... ANY 4), null for others."""
     codes = F.create_map(*[x for k, v in LOCALITY_CODES.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(codes, name)
 
@@ -343,6 +350,7 @@ def app_resources(lines: DataFrame) -> DataFrame:
 
 @memoized
 def app_distinct_counts(lines: DataFrame) -> DataFrame:
+    """Distinct task ids, completed stage ids and owning job ids per application (0 when none)."""
     tasks = task_ends(lines).groupBy("app_id").agg(F.countDistinct("task_id").alias("number_of_tasks"))
     owned = stage_owner(lines)
     stages = owned.groupBy("app_id").agg(F.countDistinct("stage_id").alias("number_of_stages"),
@@ -354,6 +362,7 @@ def app_distinct_counts(lines: DataFrame) -> DataFrame:
 
 @memoized
 def job_io(lines: DataFrame) -> DataFrame:
+    """Reads and writes per job over all of its completed stage attempts."""
     st = stage_attempts(lines).where(F.col("job_id").isNotNull())
     return st.groupBy("app_id", "job_id").agg(
         *[F.sum(c).alias(c) for c in ("records_read", "bytes_read", "records_written", "bytes_written")])
@@ -363,11 +372,13 @@ IO_COLUMNS = ["bytes_read", "bytes_written", "records_read", "records_written",
 
 
 def is_io_stage(name: Column) -> Column:
+    """True when a stage name marks file I/O."""
     return F.coalesce(name.rlike(IO_STAGE_PATTERN), F.lit(False))
 
 
 @memoized
 def app_io(lines: DataFrame) -> DataFrame:
+    """Reads, writes and shuffle records written per application over file-I/O stages."""
     st = stage_attempts(lines).where(is_io_stage(F.col("name")))
     sums = st.groupBy("app_id").agg(*[F.sum(c).alias(c) for c in IO_COLUMNS])
     out = apps_with_events(lines).join(sums, "app_id", "left")
@@ -391,6 +402,7 @@ def app_record_count(lines: DataFrame) -> DataFrame:
 
 @memoized
 def app_outcome(lines: DataFrame) -> DataFrame:
+    """Any failed job, the first failure in (completion time, job id) order, and the result."""
     je = job_ends(lines)
     failed = F.col("job_result") == "JobFailed"
     agg = je.groupBy("app_id").agg(
@@ -597,6 +609,7 @@ TIMELINE_EVENTS = {
 
 
 def event_timeline(lines: DataFrame) -> DataFrame:
+    """One row per start or end event with its level, phase, own time, id and attempt."""
     ev = el.parse(el.events_of(lines, list(TIMELINE_EVENTS)), TIMELINE_SCHEMA)
     def e(field: str) -> Column:
         return F.col(f"e.{field}")
@@ -636,6 +649,7 @@ def job_tree(lines: DataFrame) -> DataFrame:
 
 
 def task_failure_reasons(tasks: DataFrame) -> DataFrame:
+    """Failed task rows per application and reason, with distinct stages."""
     failed = tasks.where(~F.col("successful"))
     reason = F.coalesce(F.col("end_class"), F.col("end_description"))
     return failed.groupBy("app_id", reason.alias("reason")).agg(
@@ -643,6 +657,7 @@ def task_failure_reasons(tasks: DataFrame) -> DataFrame:
 
 
 def executor_host_load(tasks: DataFrame) -> DataFrame:
+    """Task counts, failures, durations and data-local share per application and host."""
     local = F.col("task_locality").isin(0, 1)
     return tasks.groupBy("app_id", "host").agg(
         F.count(F.lit(1)).alias("n_tasks"),
@@ -662,6 +677,7 @@ def slowest_stages(stages: DataFrame, k: int = 3) -> DataFrame:
 
 
 def speculative_tasks(tasks: DataFrame) -> DataFrame:
+    """Speculative task rows per stage: total, killed and successful."""
     spec = tasks.where(F.col("speculative"))
     return spec.groupBy("app_id", "stage_id").agg(
         F.count(F.lit(1)).alias("n_speculative"),
@@ -670,6 +686,7 @@ def speculative_tasks(tasks: DataFrame) -> DataFrame:
 
 
 def task_duration_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stage: successful task count and approximate duration quantiles in ms."""
     t = task_ends(lines).where(~F.coalesce(F.col("failed"), F.lit(False))
                                & ~F.coalesce(F.col("killed"), F.lit(False)))
     d = (F.col("finish_ms") - F.col("launch_ms")).alias("d")

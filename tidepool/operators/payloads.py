@@ -42,6 +42,7 @@ def registry(schemas: DataFrame, max_rows: int = MAX_REGISTRY_ROWS) -> dict[int,
 
 
 def latest_schema(schemas: DataFrame, subject: str) -> tuple[int, str]:
+    """(schema_id, schema_json) of the subject's highest version."""
     row = latest_versions(schemas.where(F.col("subject") == subject)).first()
     if row is None:
         raise ValueError(f"no schema registered for subject {subject}")
@@ -49,6 +50,7 @@ def latest_schema(schemas: DataFrame, subject: str) -> tuple[int, str]:
 
 
 def version_schema(schemas: DataFrame, subject: str, version: int) -> tuple[int, str]:
+    """(schema_id, schema_json) of one version of a subject."""
     row = schemas.where((F.col("subject") == subject) & (F.col("version") == version)).first()
     if row is None:
         raise ValueError(f"no version {version} of subject {subject}")

@@ -27,6 +27,7 @@ def words(lines: DataFrame, rule: str = "narrow", text_col: str = "value") -> Da
 
 
 def word_counts(lines: DataFrame, rule: str = "narrow", text_col: str = "value") -> DataFrame:
+    """Occurrences of every normalized word under ``rule``."""
     return words(lines, rule, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -65,74 +65,92 @@ def stage_accumulators_job(spark, base_dir: str) -> DataFrame:
 
 
 def app_settings_job(spark, base_dir: str) -> DataFrame:
+    """Grouping labels, executor sizing, queue and user per application, with defaults."""
     return jm.app_settings(_lines(spark, base_dir))
 
 
 def app_resources_job(spark, base_dir: str) -> DataFrame:
+    """CPU and run seconds, GC time and summed peak memory (KiB) per application."""
     return jm.app_resources(_lines(spark, base_dir))
 
 
 def app_distinct_counts_job(spark, base_dir: str) -> DataFrame:
+    """Distinct finished tasks, completed stages and owning jobs per application."""
     return jm.app_distinct_counts(_lines(spark, base_dir))
 
 
 def job_io_job(spark, base_dir: str) -> DataFrame:
+    """Records and bytes read and written per job, over all its completed stage attempts."""
     return jm.job_io(_lines(spark, base_dir))
 
 
 def app_io_job(spark, base_dir: str) -> DataFrame:
+    """Bytes and records read and written per application over file-I/O stages."""
     return jm.app_io(_lines(spark, base_dir))
 
 
 def app_record_count_job(spark, base_dir: str) -> DataFrame:
+    """Record count of each application's last write, with a fallback to records written."""
     return jm.app_record_count(_lines(spark, base_dir))
 
 
 def app_outcome_job(spark, base_dir: str) -> DataFrame:
+    """Whether any job failed, the first failure message and the overall result per application."""
     return jm.app_outcome(_lines(spark, base_dir))
 
 
 def app_start_record_job(spark, base_dir: str) -> DataFrame:
+    """The 27-field record published when an application starts."""
     return jm.app_start_record(_lines(spark, base_dir)).drop("record_pos")
 
 
 def app_progress_job(spark, base_dir: str) -> DataFrame:
+    """Cumulative running records of each application at each of its job ends."""
     return jm.app_progress(_lines(spark, base_dir)).drop("record_pos")
 
 
 def app_activity_report_job(spark, base_dir: str) -> DataFrame:
+    """Id, name, user, duration and raw stage and task event counts per application."""
     return jm.app_activity(_lines(spark, base_dir))
 
 
 def event_timeline_job(spark, base_dir: str) -> DataFrame:
+    """Start and end of applications, jobs, stages and tasks, one row per event line."""
     return jm.event_timeline(_lines(spark, base_dir))
 
 
 def job_tree_job(spark, base_dir: str) -> DataFrame:
+    """Each finished job with its stage attempts and their sorted task ids."""
     return jm.job_tree(_lines(spark, base_dir))
 
 
 def task_failure_reasons_job(spark, base_dir: str) -> DataFrame:
+    """Failed task attempts per application and reason, with the stages they hit."""
     return jm.task_failure_reasons(jm.task_metrics(_lines(spark, base_dir)))
 
 
 def executor_host_load_job(spark, base_dir: str) -> DataFrame:
+    """Tasks, failures, durations and data-local share per application and host."""
     return jm.executor_host_load(jm.task_metrics(_lines(spark, base_dir)))
 
 
 def slowest_stages_top_job(spark, base_dir: str) -> DataFrame:
+    """The three longest completed stage attempts of each application."""
     return jm.slowest_stages(jm.stage_metrics(_lines(spark, base_dir)), 3)
 
 
 def speculative_task_report_job(spark, base_dir: str) -> DataFrame:
+    """Speculative attempts per stage: how many ran, were killed and succeeded."""
     return jm.speculative_tasks(jm.task_metrics(_lines(spark, base_dir)))
 
 
 def stage_dependency_depth_job(spark, base_dir: str) -> DataFrame:
+    """Per job: listed stages and the longest chain of parent stages among them."""
     return jm.stage_dependency_depth(_lines(spark, base_dir))
 
 
 def task_duration_quantiles_job(spark, base_dir: str) -> DataFrame:
+    """Exact count and approximate median and 95th percentile of task time per stage."""
     return jm.task_duration_quantiles(_lines(spark, base_dir))
 
 
@@ -311,6 +329,7 @@ def app_metrics_avro_roundtrip_job(spark, base_dir: str) -> DataFrame:
 
 
 def avro_fields(schema_json: str) -> list[str]:
+    """Field names of an Avro record schema, in wire order."""
     from tidepool.functions.avro import parse_schema, record_fields
     return record_fields(parse_schema(schema_json))
 
@@ -333,6 +352,7 @@ def app_status_upsert(lines: DataFrame, table_path: str) -> DataFrame:
 
 
 def app_status_upsert_job(spark, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """The keyed application status table after merging start, progress and final records."""
     return app_status_upsert(el.materialize(_lines(spark, base_dir)), table_path or scratch_path(spark, "app_status"))
 
 
@@ -365,6 +385,7 @@ def fan_out_documents(docs: DataFrame, batch_id: int, folder: str, bootstrap_ser
 
 
 def app_document_fanout_job(spark, base_dir: str, folder: str | None = None) -> DataFrame:
+    """JSON documents of finished applications, sent to a topic and then to files."""
     out = folder or scratch_path(spark, "app_documents")
     docs = app_documents(el.materialize(_lines(spark, base_dir)))
     fan_out_documents(docs, 0, os.path.join(out, "files"), topic_stand_in=os.path.join(out, "topic"))

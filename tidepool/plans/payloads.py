@@ -125,6 +125,7 @@ def daily_summary(decoded: DataFrame) -> DataFrame:
 
 
 def request_log_daily_summary_job(spark, base_dir: str) -> DataFrame:
+    """Daily requests, visitors and flag counts per country and request type."""
     return daily_summary(request_log_decoded_job(spark, base_dir))
 
 

@@ -53,6 +53,7 @@ def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
 
 def topic_stream(spark: SparkSession, base_dir: str, workdir: str, records_per_batch: int,
                  topics: list[str] | None = None) -> DataFrame:
+    """A stream of the archive's records (optionally some topics) in capped micro-batches."""
     archive = read_archive(spark, table_path(base_dir, "topic_messages"))
     if topics:
         archive = archive.where(F.col("topic").isin(topics))

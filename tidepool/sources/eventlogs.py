@@ -48,12 +48,14 @@ TASK_START_SCHEMA = f"`Stage ID` int, `Stage Attempt ID` int, `Task Info` struct
 
 
 def app_id_of(path: Column) -> Column:
+    """Application id named by an event-log path."""
     rolled = F.regexp_extract(path, ROLLED_LOG, 2)
     single = F.regexp_replace(F.element_at(F.split(path, "/"), -1), r"\.inprogress$", "")
     return F.when(rolled != "", rolled).otherwise(single)
 
 
 def file_seq_of(path: Column) -> Column:
+    """Position of a rolled log file within its application (1 for single files)."""
     seq = F.regexp_extract(path, ROLLED_LOG, 3)
     return F.when(seq != "", seq.cast("int")).otherwise(F.lit(1))
 
@@ -139,6 +141,7 @@ def parse(events: DataFrame, schema: str) -> DataFrame:
 
 
 def read_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event-line table (log_path, line_no, value) of a data folder."""
     return read_table(spark, base_dir, "spark_event_lines")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

@@ -47,6 +47,7 @@ def stage_line_replay(lines: DataFrame, folder: str, files: int | None = None) -
 
 def file_stream(spark: SparkSession, folder: str, schema: str = ENVELOPE_SCHEMA,
                 files_per_trigger: int = 1) -> DataFrame:
+    """A file stream of Parquet files reading ``files_per_trigger`` files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(folder))
 
