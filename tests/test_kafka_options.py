@@ -27,3 +27,11 @@ def test_int_fields_raise_instead_of_wrapping(spark):
     with pytest.raises(Exception):
         df.select(checked_int(F.col("v"), "cpu_time")).collect()
     assert spark.createDataFrame([(7,), (None,)], "v long").select(checked_int(F.col("v"), "x").alias("x")).collect()[0].x == 7
+
+
+def test_live_stream_throttle():
+    from tidepool.sources.topics import live_stream_options, max_offsets_per_trigger
+    assert max_offsets_per_trigger(2, 2, 15) == 60
+    opts = live_stream_options("b:9092", ["a", "b"], 2, 2, 15)
+    assert opts["maxOffsetsPerTrigger"] == "60" and opts["startingOffsets"] == "earliest"
+    assert "endingOffsets" not in opts and opts["groupIdPrefix"].startswith("tidepool-")

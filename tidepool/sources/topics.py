@@ -42,6 +42,24 @@ def kafka_options(bootstrap_servers: str, topics: Sequence[str] | None = None,
     return opts
 
 
+def max_offsets_per_trigger(per_partition_per_second: float, interval_s: float, partitions: int) -> int:
+    """Kafka's ``maxOffsetsPerTrigger`` (a total over all partitions) equivalent to a
+    per-partition rate, e.g. 2 records/s/partition with 2-second batches on 15
+    partitions gives 60."""
+    return max(1, int(per_partition_per_second * interval_s * partitions))
+
+
+def live_stream_options(bootstrap_servers: str, topics: Sequence[str], per_partition_per_second: float,
+                        interval_s: float, partitions: int, group_prefix: str = "tidepool") -> dict[str, str]:
+    """Options for a throttled live stream that starts from the earliest offsets under a
+    fresh consumer group (a new group id prefix per run)."""
+    import uuid
+    return kafka_options(bootstrap_servers, topics, starting="earliest", ending=None, extra={
+        "maxOffsetsPerTrigger": max_offsets_per_trigger(per_partition_per_second, interval_s, partitions),
+        "groupIdPrefix": f"{group_prefix}-{uuid.uuid4().hex[:8]}",
+        "kafkaConsumer.pollTimeoutMs": 512, "fetchOffset.numRetries": 3, "fetchOffset.retryIntervalMs": 10})
+
+
 _SOURCE_OPTIONS = {"maxOffsetsPerTrigger", "minOffsetsPerTrigger", "failOnDataLoss",
                    "kafkaConsumer.pollTimeoutMs", "fetchOffset.numRetries",
                    "fetchOffset.retryIntervalMs", "includeHeaders", "groupIdPrefix",
