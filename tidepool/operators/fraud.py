@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def features(decoded: DataFrame) -> DataFrame:
 
 def train_and_score(decoded: DataFrame, reg: float = 0.01) -> tuple[DataFrame, float]:
     """Fit on the training split and return (held-out rows with score, held-out AUC)."""
-    data = features(decoded)
+    # The features come from decoding every record; keep them while the indexers,
+    # the solver's iterations and the evaluation pass over them.
+    data = features(decoded).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~F.col("held_out")), data.where(F.col("held_out"))
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
