@@ -60,3 +60,16 @@ def test_archive_by_day_partitions(spark, tmp_path):
     folder = stage_topic_replay(archive(spark), str(tmp_path / "replay"), records_per_file=10)
     got = st.archive_by_day(file_stream(spark, folder), str(tmp_path / "arch"), str(tmp_path / "ckpt"))
     assert got.count() == 40 and got.select(F.countDistinct("dt")).first()[0] == 1
+
+
+def test_compacted_table_merges_and_deletes(spark, tmp_path):
+    rows = [(b"k1", b"v1", "t", 0, 0, T, 0), (b"k2", b"x", "t", 0, 1, T, 0), (b"k1", b"v2", "t", 0, 2, T, 0),
+            (b"k2", None, "t", 0, 3, T, 0), (None, b"n", "t", 0, 4, T, 0), (b"k3", b"z", "t", 1, 0, T, 0)]
+    folder = stage_topic_replay(spark.createDataFrame(rows, ENVELOPE_SCHEMA), str(tmp_path / "replay"), 2)
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    view = st.compact_stream(file_stream(spark, folder), table, ckpt)
+    got = sorted((r.partition, r.key, bytes(r.value), r.offset) for r in view.collect())
+    assert got == [(0, "k1", b"v2", 2), (1, "k3", b"z", 0)]
+    # Re-applying the same records (a fresh checkpoint replays everything) changes nothing.
+    again = st.compact_stream(file_stream(spark, folder), table, str(tmp_path / "ckpt2"))
+    assert sorted((r.partition, r.key, bytes(r.value), r.offset) for r in again.collect()) == got

@@ -177,3 +177,10 @@ def stream_lifecycle_report_job(spark, base_dir: str, workdir: str | None = None
     finally:
         spark.streams.removeListener(recorder)
     return recorder.table(spark)
+
+
+def topic_compacted_table_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """Latest value per key, kept as a table merged micro-batch by micro-batch."""
+    w = _workdir(spark, "compacted", workdir)
+    s = topic_stream(spark, base_dir, w, REPLAY_BATCH)
+    return st.compact_stream(s, os.path.join(w, "table"), os.path.join(w, "checkpoint"))
