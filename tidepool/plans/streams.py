@@ -23,7 +23,7 @@ from tidepool.streaming.run import batch_folder, drain, run_group
 from tidepool.streaming.sources import file_stream, stage_line_replay, stage_topic_replay
 
 # Records per micro-batch when replaying an archive. Results do not depend on it.
-REPLAY_BATCH = 5000
+REPLAY_BATCH = 20000
 
 DEDUP_SQL = """
 WITH r AS (SELECT DISTINCT * FROM topic_messages),
