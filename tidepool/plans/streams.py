@@ -121,12 +121,14 @@ def avro_topic_stream_decode_job(spark, base_dir: str, workdir: str | None = Non
     return spark.read.parquet(out).drop("batch_id")
 
 
-def event_log_stream_summary_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+def event_log_stream_summary_job(spark, base_dir: str, workdir: str | None = None,
+                                 files_per_trigger: int = 4) -> DataFrame:
     """Event-log files streamed as they land; each application's record kept current,
-    and final records published as framed Avro."""
+    and final records published as framed Avro. Larger triggers amortize the
+    per-batch recomputation of touched applications."""
     w = _workdir(spark, "eventlog_stream", workdir)
     folder = stage_line_replay(read_event_lines(spark, base_dir), os.path.join(w, "replay"), files=4)
-    s = file_stream(spark, folder, LINE_SCHEMA, files_per_trigger=2)
+    s = file_stream(spark, folder, LINE_SCHEMA, files_per_trigger=files_per_trigger)
     schemas = read_table(spark, base_dir, "schema_versions")
     topic = os.path.join(w, "topic")
 
