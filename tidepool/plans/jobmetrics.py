@@ -20,6 +20,12 @@ def _lines(spark, base_dir: str) -> DataFrame:
     return el.read_event_lines(spark, base_dir)
 
 
+def _events(spark, base_dir: str, every_kind: bool = False) -> DataFrame:
+    """Validated events, read and checked once, for jobs that combine several event
+    kinds. ``every_kind`` keeps all kinds, for tables over applications with any event."""
+    return el.materialize(_lines(spark, base_dir), None if every_kind else el.METRIC_EVENTS)
+
+
 def scheduler_event_ingest(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Good events of every application; with ``out_dir`` the typed event table
     (partitioned by event) and the quarantine of bad lines are written into a new
@@ -71,32 +77,32 @@ def app_settings_job(spark, base_dir: str) -> DataFrame:
 
 def app_resources_job(spark, base_dir: str) -> DataFrame:
     """CPU and run seconds, GC time and summed peak memory (KiB) per application."""
-    return jm.app_resources(_lines(spark, base_dir))
+    return jm.app_resources(_events(spark, base_dir))
 
 
 def app_distinct_counts_job(spark, base_dir: str) -> DataFrame:
     """Distinct finished tasks, completed stages and owning jobs per application."""
-    return jm.app_distinct_counts(_lines(spark, base_dir))
+    return jm.app_distinct_counts(_events(spark, base_dir, every_kind=True))
 
 
 def job_io_job(spark, base_dir: str) -> DataFrame:
     """Records and bytes read and written per job, over all its completed stage attempts."""
-    return jm.job_io(_lines(spark, base_dir))
+    return jm.job_io(_events(spark, base_dir))
 
 
 def app_io_job(spark, base_dir: str) -> DataFrame:
     """Bytes and records read and written per application over file-I/O stages."""
-    return jm.app_io(_lines(spark, base_dir))
+    return jm.app_io(_events(spark, base_dir, every_kind=True))
 
 
 def app_record_count_job(spark, base_dir: str) -> DataFrame:
     """Record count of each application's last write, with a fallback to records written."""
-    return jm.app_record_count(_lines(spark, base_dir))
+    return jm.app_record_count(_events(spark, base_dir, every_kind=True))
 
 
 def app_outcome_job(spark, base_dir: str) -> DataFrame:
     """Whether any job failed, the first failure message and the overall result per application."""
-    return jm.app_outcome(_lines(spark, base_dir))
+    return jm.app_outcome(_events(spark, base_dir, every_kind=True))
 
 
 def app_start_record_job(spark, base_dir: str) -> DataFrame:
@@ -106,12 +112,12 @@ def app_start_record_job(spark, base_dir: str) -> DataFrame:
 
 def app_progress_job(spark, base_dir: str) -> DataFrame:
     """Cumulative running records of each application at each of its job ends."""
-    return jm.app_progress(_lines(spark, base_dir)).drop("record_pos")
+    return jm.app_progress(_events(spark, base_dir)).drop("record_pos")
 
 
 def app_activity_report_job(spark, base_dir: str) -> DataFrame:
     """Id, name, user, duration and raw stage and task event counts per application."""
-    return jm.app_activity(_lines(spark, base_dir))
+    return jm.app_activity(_events(spark, base_dir))
 
 
 def event_timeline_job(spark, base_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def event_timeline_job(spark, base_dir: str) -> DataFrame:
 
 def job_tree_job(spark, base_dir: str) -> DataFrame:
     """Each finished job with its stage attempts and their sorted task ids."""
-    return jm.job_tree(_lines(spark, base_dir))
+    return jm.job_tree(_events(spark, base_dir))
 
 
 def task_failure_reasons_job(spark, base_dir: str) -> DataFrame:
@@ -307,7 +313,7 @@ def app_metrics_publish(lines: DataFrame, schemas: DataFrame, bootstrap_servers:
 
 def app_metrics_publish_job(spark, base_dir: str, stand_in: str | None = None) -> DataFrame:
     """Whole job-metrics run: final records per finished application, published as Avro."""
-    return app_metrics_publish(el.materialize(_lines(spark, base_dir)), read_table(spark, base_dir, "schema_versions"),
+    return app_metrics_publish(_events(spark, base_dir), read_table(spark, base_dir, "schema_versions"),
                                stand_in=stand_in or scratch_path(spark, "topic-job-metrics"))
 
 
@@ -315,7 +321,7 @@ def app_metrics_avro_roundtrip_job(spark, base_dir: str) -> DataFrame:
     """Final records encoded as framed Avro and decoded back; ``same`` checks every field."""
     schemas = read_table(spark, base_dir, "schema_versions")
     sid, schema_json = pl.latest_schema(schemas, METRICS_SUBJECT)
-    final = jm.app_final_record(el.materialize(_lines(spark, base_dir))).drop("record_pos")
+    final = jm.app_final_record(_events(spark, base_dir)).drop("record_pos")
     enc = pl.framed_encoder(spark, sid, schema_json)
     dec = pl.framed_decoder(spark, {sid: schema_json}, schema_json)
     wire = avro_fields(schema_json)
@@ -353,7 +359,7 @@ def app_status_upsert(lines: DataFrame, table_path: str) -> DataFrame:
 
 def app_status_upsert_job(spark, base_dir: str, table_path: str | None = None) -> DataFrame:
     """The keyed application status table after merging start, progress and final records."""
-    return app_status_upsert(el.materialize(_lines(spark, base_dir)), table_path or scratch_path(spark, "app_status"))
+    return app_status_upsert(_events(spark, base_dir), table_path or scratch_path(spark, "app_status"))
 
 
 def app_documents(lines: DataFrame) -> DataFrame:
@@ -387,7 +393,7 @@ def fan_out_documents(docs: DataFrame, batch_id: int, folder: str, bootstrap_ser
 def app_document_fanout_job(spark, base_dir: str, folder: str | None = None) -> DataFrame:
     """JSON documents of finished applications, sent to a topic and then to files."""
     out = folder or scratch_path(spark, "app_documents")
-    docs = app_documents(el.materialize(_lines(spark, base_dir)))
+    docs = app_documents(_events(spark, base_dir))
     fan_out_documents(docs, 0, os.path.join(out, "files"), topic_stand_in=os.path.join(out, "topic"))
     return docs
 

@@ -66,19 +66,21 @@ def log_pos(file_seq: Column, line_no: Column) -> Column:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    """Add app_id, file_seq, the event name and, for bad lines, the reason."""
-    v = F.col("_v")
-    is_object = v.isNotNull() & F.ltrim(F.col("value")).startswith("{")
-    event_is_text = F.schema_of_variant(F.variant_get(v, "$.Event", "variant")) == "STRING"
-    return (lines
-            .withColumn("_v", F.try_parse_json(F.col("value")))
-            .withColumn("_ok", is_object)
-            .withColumn("event", F.when(F.col("_ok") & event_is_text, F.variant_get(v, "$.Event", "string")))
-            .withColumn("reason", F.when(~F.col("_ok"), F.lit("not_json"))
-                        .when(F.col("event").isNull(), F.lit("no_event")))
-            .withColumn("app_id", app_id_of(F.col("log_path")))
-            .withColumn("file_seq", file_seq_of(F.col("log_path")))
-            .drop("_v", "_ok"))
+    """Add app_id, file_seq, the event name and, for bad lines, the reason.
+
+    Built as two projections (rather than a chain of ``withColumn``) to keep the
+    plan small for the many jobs that start from it."""
+    v = F.try_parse_json(F.col("value"))
+    parsed = lines.select("*", v.alias("_v"))
+    vv = F.col("_v")
+    ok = vv.isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    event_is_text = F.schema_of_variant(F.variant_get(vv, "$.Event", "variant")) == "STRING"
+    event = F.when(ok & event_is_text, F.variant_get(vv, "$.Event", "string"))
+    reason = F.when(~ok, F.lit("not_json")).when(event.isNull(), F.lit("no_event"))
+    keep = [c for c in lines.columns]
+    return parsed.select(*keep, event.alias("event"), reason.alias("reason"),
+                         app_id_of(F.col("log_path")).alias("app_id"),
+                         file_seq_of(F.col("log_path")).alias("file_seq"))
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,14 +127,25 @@ def events_of(source: DataFrame, kinds: Sequence[str]) -> DataFrame:
 METRIC_EVENTS = [APP_START, APP_END, ENV_UPDATE, JOB_START, JOB_END, STAGE_COMPLETED, TASK_END]
 
 
-def materialize(lines: DataFrame, kinds: Sequence[str] = METRIC_EVENTS) -> DataFrame:
-    """Validated events of ``kinds`` (one per distinct line, with ``pos``), checkpointed
-    to the shared checkpoint folder. Jobs that derive many tables from the same logs
-    pass this instead of raw lines, so lines are filtered, de-duplicated and checked
-    once; each table then only selects its event kind and parses its fields."""
-    from tidepool.session import checkpoint_root
-    checkpoint_root(lines.sparkSession)
-    return events_of(lines, kinds).checkpoint(eager=True)
+def materialize(lines: DataFrame, kinds: Sequence[str] | None = METRIC_EVENTS) -> DataFrame:
+    """Validated events of ``kinds`` (all kinds when None; one per distinct line, with
+    ``pos``), checkpointed to the shared checkpoint folder. Jobs that derive several
+    tables from the same logs pass this instead of raw lines, so lines are read,
+    de-duplicated and checked once; each table then only selects its event kind and
+    parses its fields.
+
+    The copy is a Parquet table in a fresh folder under ``spark.checkpoint.dir``: it
+    is computed once, survives lost executors, and cuts the lineage back to the logs."""
+    from tidepool.session import scratch_path
+    spark = lines.sparkSession
+    if kinds is None:
+        good, _ = ingest(lines)
+        events = good.withColumn("pos", log_pos(F.col("file_seq"), F.col("line_no")))
+    else:
+        events = events_of(lines, kinds)
+    path = scratch_path(spark, "events")
+    events.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def parse(events: DataFrame, schema: str) -> DataFrame:
