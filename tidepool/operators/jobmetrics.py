@@ -98,11 +98,14 @@ def whole_number(text: Column) -> Column:
 def apps_with_events(lines: DataFrame) -> DataFrame:
     """Distinct app_id of applications with at least one good event line.
 
-    Given validated events (``materialize``) only their kinds are seen, so those
-    applications are the ones with at least one event of a kind the job reads."""
-    if el.is_event_table(lines):
+    Validated events from ``materialize`` hold only some kinds, so the raw lines they
+    came from are used when known: one parsing pass whose distinct app ids are
+    combined map-side, so no line is shuffled."""
+    raw = getattr(lines, "_tidepool_lines", None)
+    if el.is_event_table(lines) and raw is None:
         return lines.select("app_id").distinct()
-    return el._checked(lines).where(F.col("reason").isNull()).select("app_id").distinct()
+    source = raw if raw is not None else lines
+    return el._checked(source).where(F.col("reason").isNull()).select("app_id").distinct()
 
 
 @memoized

@@ -20,10 +20,10 @@ def _lines(spark, base_dir: str) -> DataFrame:
     return el.read_event_lines(spark, base_dir)
 
 
-def _events(spark, base_dir: str, every_kind: bool = False) -> DataFrame:
-    """Validated events, read and checked once, for jobs that combine several event
-    kinds. ``every_kind`` keeps all kinds, for tables over applications with any event."""
-    return el.materialize(_lines(spark, base_dir), None if every_kind else el.METRIC_EVENTS)
+def _events(spark, base_dir: str) -> DataFrame:
+    """Validated metric events, read and checked once, for jobs that combine several
+    event kinds."""
+    return el.materialize(_lines(spark, base_dir), el.METRIC_EVENTS)
 
 
 def scheduler_event_ingest(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def app_resources_job(spark, base_dir: str) -> DataFrame:
 
 def app_distinct_counts_job(spark, base_dir: str) -> DataFrame:
     """Distinct finished tasks, completed stages and owning jobs per application."""
-    return jm.app_distinct_counts(_events(spark, base_dir, every_kind=True))
+    return jm.app_distinct_counts(_events(spark, base_dir))
 
 
 def job_io_job(spark, base_dir: str) -> DataFrame:
@@ -92,17 +92,17 @@ def job_io_job(spark, base_dir: str) -> DataFrame:
 
 def app_io_job(spark, base_dir: str) -> DataFrame:
     """Bytes and records read and written per application over file-I/O stages."""
-    return jm.app_io(_events(spark, base_dir, every_kind=True))
+    return jm.app_io(_events(spark, base_dir))
 
 
 def app_record_count_job(spark, base_dir: str) -> DataFrame:
     """Record count of each application's last write, with a fallback to records written."""
-    return jm.app_record_count(_events(spark, base_dir, every_kind=True))
+    return jm.app_record_count(_events(spark, base_dir))
 
 
 def app_outcome_job(spark, base_dir: str) -> DataFrame:
     """Whether any job failed, the first failure message and the overall result per application."""
-    return jm.app_outcome(_events(spark, base_dir, every_kind=True))
+    return jm.app_outcome(_events(spark, base_dir))
 
 
 def app_start_record_job(spark, base_dir: str) -> DataFrame:

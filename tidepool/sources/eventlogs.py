@@ -145,7 +145,12 @@ def materialize(lines: DataFrame, kinds: Sequence[str] | None = METRIC_EVENTS) -
         events = events_of(lines, kinds)
     path = scratch_path(spark, "events")
     events.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    try:
+        out._tidepool_lines = lines  # the raw lines, for facts about all event kinds
+    except AttributeError:
+        pass
+    return out
 
 
 def parse(events: DataFrame, schema: str) -> DataFrame:
