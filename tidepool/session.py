@@ -65,8 +65,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors before a Python UDF runs.
 
     Workers unpickle UDFs that refer to tidepool functions, so the package must be on
-    their path. When it is not installed there, a zip of it is built once in the
-    shared checkpoint folder and distributed with ``addPyFile``.
+    their path. When it is not installed there, a zip of it is built once per
+    application on the driver and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -75,7 +75,13 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "tidepool-pkg", uuid.uuid4().hex[:12])
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root or local_root.startswith(("hdfs:", "s3a:", "gs:", "abfs:")):
+        # Python cannot write to a distributed file system; the archive only has to
+        # exist on the driver, which serves it to executors itself.
+        local_root = tempfile.mkdtemp(prefix="tidepool-pkg-")
+    target = os.path.join(local_root, "tidepool-pkg", uuid.uuid4().hex[:12])
     os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "tidepool"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="tidepool")
