@@ -57,10 +57,10 @@ def test_task_metrics_end_reasons(spark):
 
 def test_ingest_quarantines_bad_lines(spark):
     # made-up damaged lines: a cut-off event, a non-object, and an event named by a number
-    bad = ['{"Event":"SparkListenerTaskEnd","Stage ID":', '[1, 2]', '{"Event": 5}']
+    bad = ['{"Event":"SparkListenerTaskEnd","Stage ID":', '[1, 2]', '{"Event": 5}', '{"Event":"X"} trailing']
     good, quarantine = el.ingest(lines_df(spark, bad))
     reasons = sorted(r.reason for r in quarantine.collect())
-    assert reasons == ["no_event", "not_json", "not_json"]
+    assert reasons == ["no_event", "not_json", "not_json", "not_json"]
     assert good.count() == 15
     assert {r.app_id for r in good.select("app_id").distinct().collect()} == {APP}
 

@@ -73,7 +73,9 @@ def _checked(lines: DataFrame) -> DataFrame:
     v = F.try_parse_json(F.col("value"))
     parsed = lines.select("*", v.alias("_v"))
     vv = F.col("_v")
-    ok = vv.isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    # The parser ignores text after the first complete value, so the line itself must
+    # also start and end like one object.
+    ok = vv.isNotNull() & F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
     event_is_text = F.schema_of_variant(F.variant_get(vv, "$.Event", "variant")) == "STRING"
     event = F.when(ok & event_is_text, F.variant_get(vv, "$.Event", "string"))
     reason = F.when(~ok, F.lit("not_json")).when(event.isNull(), F.lit("no_event"))
