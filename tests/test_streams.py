@@ -73,3 +73,13 @@ def test_compacted_table_merges_and_deletes(spark, tmp_path):
     # Re-applying the same records (a fresh checkpoint replays everything) changes nothing.
     again = st.compact_stream(file_stream(spark, folder), table, str(tmp_path / "ckpt2"))
     assert sorted((r.partition, r.key, bytes(r.value), r.offset) for r in again.collect()) == got
+
+
+def test_rate_stream_batches_are_repeatable(spark, tmp_path):
+    from tidepool.streaming.sources import rate_stream
+    out = str(tmp_path / "rate")
+    q = (rate_stream(spark, rows_per_batch=7).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(once=True).start())
+    q.awaitTermination(60)
+    vals = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert vals == list(range(7))
