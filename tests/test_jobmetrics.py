@@ -89,3 +89,19 @@ def test_materialized_events_give_same_records(spark):
 def test_stage_task_skew(spark):
     rows = {r.stage_id: r for r in jm.stage_task_skew(lines_df(spark)).collect()}
     assert rows[0].n_tasks == 2 and rows[0].max_ms == 1700 and 2 not in rows
+
+
+def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
+    import json as _json
+
+    from eventlog_fixture import events
+
+    rolled = tmp_path / "eventlog_v2_app_9" / "events_1_app_9"
+    rolled.parent.mkdir()
+    rolled.write_text("\n".join(_json.dumps(e) for e in events()[:4]) + "\n")
+    (tmp_path / "app_8.inprogress").write_text(_json.dumps(events()[2]) + "\n")
+    lines = el.read_log_files(spark, str(tmp_path) + "/**")
+    got = sorted((r.log_path.split("/")[-1], r.line_no) for r in lines.collect())
+    assert got == [("app_8.inprogress", 1)] + [("events_1_app_9", i) for i in range(1, 5)]
+    good, _ = el.ingest(lines)
+    assert {r.app_id for r in good.select("app_id").distinct().collect()} == {"app_9", "app_8"}
