@@ -105,3 +105,16 @@ def test_read_log_files_numbers_lines_per_file(spark, tmp_path):
     assert got == [("app_8.inprogress", 1)] + [("events_1_app_9", i) for i in range(1, 5)]
     good, _ = el.ingest(lines)
     assert {r.app_id for r in good.select("app_id").distinct().collect()} == {"app_9", "app_8"}
+
+
+def test_longest_chain_ignores_cycles_and_unlisted_parents():
+    import pandas as pd
+
+    from tidepool.operators.jobmetrics import _longest_chain
+    # Made-up damaged stage graph: 1 -> 2 -> 3 -> 1 loops, 4 has an unlisted parent 9.
+    pdf = pd.DataFrame({"app_id": ["a"] * 4, "job_id": [7] * 4, "n_stages": [4] * 4,
+                        "stage_id": [1, 2, 3, 4], "parents": [[2], [3], [1], [9]]})
+    out = _longest_chain(pdf).iloc[0]
+    assert (out.n_stages, out.depth) == (4, 3)
+    empty = pd.DataFrame({"app_id": ["a"], "job_id": [8], "n_stages": [0], "stage_id": [None], "parents": [None]})
+    assert _longest_chain(empty).iloc[0].depth == 0
