@@ -98,8 +98,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), slopes: S
 
 
 def by_position(mix: DataFrame) -> DataFrame:
-    """The mix range-sorted by first position; documents that are not taken come last."""
-    return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    """The mix range-sorted by first position; documents that are not taken come last, by key."""
+    return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), *mix.columns[:1])
 
 
 def training_order(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
