@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators import capacity
 from tidepool.operators import jobmetrics as jm
 from tidepool.operators import payloads as pl
 from tidepool.session import run_folder, scratch_path
@@ -743,3 +744,17 @@ SELECT j.app_id, j.job_id, CAST(len(coalesce(j.ids, [])) AS INT) AS n_stages,
 FROM jobs j LEFT JOIN chain c USING (app_id, job_id)
 GROUP BY j.app_id, j.job_id, j.ids
 """
+
+
+def app_run_trend_job(spark, base_dir: str) -> DataFrame:
+    """Each finished application run against the median of earlier runs of the same name."""
+    return capacity.run_trend(jm.app_final_record(_events(spark, base_dir)))
+
+
+def cluster_hourly_usage_job(spark, base_dir: str) -> DataFrame:
+    """Task time, peak of running tasks and active applications per hour and queue."""
+    events = _events(spark, base_dir)
+    times = F.min(F.struct("pos", "launch_ms", "finish_ms")).alias("t")
+    attempts = jm.task_ends(events).groupBy("app_id", "task_id").agg(times).select("app_id", "t.launch_ms", "t.finish_ms")
+    queues = jm.app_settings(events).select("app_id", "queue_name")
+    return capacity.hourly_usage(attempts.join(queues, "app_id", "left").fillna("default_queue", ["queue_name"]))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import payloads as pl
+from tidepool.operators.sessions import visitor_sessions
 from tidepool.plans import jobmetrics as jm_plans
 from tidepool.plans.payloads import REQUEST_SUBJECT, REQUEST_TOPIC, decoded_rows, quarantined
 from tidepool.session import scratch_path
@@ -22,6 +23,8 @@ from tidepool.streaming.eventlogs import status_stream
 from tidepool.streaming.run import batch_folder, drain, run_group
 from tidepool.streaming.sources import file_stream, stage_line_replay, stage_topic_replay
 
+AUCTION_SUBJECT = "ad-auctions-value"
+
 # Records per micro-batch when replaying an archive. Results do not depend on it.
 REPLAY_BATCH = 20000
 
@@ -52,9 +55,9 @@ def _workdir(spark: SparkSession, name: str, workdir: str | None) -> str:
 
 
 def topic_stream(spark: SparkSession, base_dir: str, workdir: str, records_per_batch: int,
-                 topics: list[str] | None = None) -> DataFrame:
+                 topics: list[str] | None = None, table: str = "topic_messages") -> DataFrame:
     """A stream of the archive's records (optionally some topics) in capped micro-batches."""
-    archive = read_archive(spark, table_path(base_dir, "topic_messages"))
+    archive = read_archive(spark, table_path(base_dir, table))
     if topics:
         archive = archive.where(F.col("topic").isin(topics))
     folder = stage_topic_replay(archive, os.path.join(workdir, "replay"), records_per_batch)
@@ -98,16 +101,11 @@ def stream_message_dedup_job(spark, base_dir: str, workdir: str | None = None) -
     return st.dedup_stream(s, os.path.join(w, "out"), os.path.join(w, "checkpoint"))
 
 
-def avro_topic_stream_decode_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
-    """The request-log topic decoded per message with its writer schema into the latest
-    schema's columns; undecodable values go to a quarantine folder with the reason."""
-    w = _workdir(spark, "avro_stream", workdir)
-    schemas = read_table(spark, base_dir, "schema_versions")
-    _, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
-    decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
-    s = topic_stream(spark, base_dir, w, REPLAY_BATCH, [REQUEST_TOPIC])
-    out = os.path.join(w, "decoded")
-    bad = os.path.join(w, "quarantine")
+def decode_stream(stream: DataFrame, decoder, workdir: str) -> DataFrame:
+    """Drain a stream of framed Avro values: the decoded rows. Undecodable values go to
+    ``workdir/quarantine`` with the reason. A restart goes on from the checkpoint, and a
+    repeated micro-batch replaces its own folder."""
+    out, bad = os.path.join(workdir, "decoded"), os.path.join(workdir, "quarantine")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         d = batch.withColumn("_d", decoder(F.col("value"))).persist()
@@ -117,8 +115,40 @@ def avro_topic_stream_decode_job(spark, base_dir: str, workdir: str | None = Non
         finally:
             d.unpersist()
 
-    drain(s.writeStream.foreachBatch(per_batch), os.path.join(w, "checkpoint"))
-    return spark.read.parquet(out).drop("batch_id")
+    drain(stream.writeStream.foreachBatch(per_batch), os.path.join(workdir, "checkpoint"))
+    return stream.sparkSession.read.parquet(out).drop("batch_id")
+
+
+def avro_topic_stream_decode_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """The request-log topic decoded per message with its writer schema into the latest
+    schema's columns; undecodable values go to a quarantine folder with the reason."""
+    w = _workdir(spark, "avro_stream", workdir)
+    schemas = read_table(spark, base_dir, "schema_versions")
+    _, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
+    decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
+    return decode_stream(topic_stream(spark, base_dir, w, REPLAY_BATCH, [REQUEST_TOPIC]), decoder, w)
+
+
+def visitor_sessions_stream_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """The request log streamed and grouped into visits that end after 30 quiet minutes.
+
+    Decoded requests are landed exactly once; sessions are then found over all of them, so
+    late requests extend or join sessions as if they had come on time."""
+    return visitor_sessions(avro_topic_stream_decode_job(spark, base_dir, _workdir(spark, "sessions", workdir)))
+
+
+def auction_topic_flatten_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """The auctions topic streamed and decoded, one row per bid (bid_no 0 where there is none)."""
+    w = _workdir(spark, "auctions", workdir)
+    schemas = read_table(spark, base_dir, "auction_schemas")
+    _, latest = pl.latest_schema(schemas, AUCTION_SUBJECT)
+    decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
+    auctions = decode_stream(topic_stream(spark, base_dir, w, REPLAY_BATCH, table="auction_messages"), decoder, w)
+    bids = auctions.where(F.col("auction_id").isNotNull()).select("*", F.posexplode_outer("bids").alias("place", "bid"))
+    return bids.select(
+        "partition", "offset", (F.coalesce("place", F.lit(-1)) + 1).alias("bid_no"), "auction_id", "closed_at", "outcome",
+        "floor_cents", F.array_sort(F.map_entries("labels")).alias("labels"), "bid.bidder", "bid.amount_cents",
+        "bid.deal_id", "bid.categories", "bid.latency_ms")
 
 
 def event_log_stream_summary_job(spark, base_dir: str, workdir: str | None = None,
