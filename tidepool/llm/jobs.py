@@ -56,14 +56,9 @@ def shared_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
-def _labelled(docs: DataFrame, spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    labels = table(spark, data_dir, "labels").select(F.col("doc_id").alias("_of"), F.col(label).alias("_label"))
-    return docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_of"))
-
-
 def toxicity_model(docs: DataFrame, spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model learnt from the labelled documents in four of five folds."""
-    return toxicity.fit_toxicity(_labelled(docs, spark, data_dir, "toxic").where(fold("doc_id", 5) != 0), label="_label")
+    return toxicity.fit_toxicity(docs.where(fold("doc_id", 5) != 0), table(spark, data_dir, "labels"))
 
 
 def document_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +73,6 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learnt from three of four folds of the labels."""
     docs = table(spark, data_dir, "documents")
     held_out = fold("doc_id", 4) == 2
-    model = quality.fit_quality(_labelled(docs, spark, data_dir, "quality").where(~held_out), label="_label")
+    model = quality.fit_quality(docs.where(~held_out), table(spark, data_dir, "labels"))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(spark, model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

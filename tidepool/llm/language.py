@@ -111,7 +111,7 @@ def fit_languages(docs: DataFrame, per_language: int = 1500, longest_text: int =
     Rows with a null language or text, and texts of over ``longest_text`` characters, are
     not learnt from. Without any rows, the model knows no language but ``und``.
     """
-    return train(labelled_sample(docs, key, text, lang, per_language, longest_text))
+    return train(labelled_sample(docs, None, key, text, lang, per_language, longest_text))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column, longest: int = 4) -> Column:

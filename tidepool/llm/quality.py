@@ -92,14 +92,16 @@ def _scorer(buckets: int, leaning: np.ndarray, bias: float):
     return score
 
 
-def fit_quality(labelled: DataFrame, per_label: int = 3000, longest_text: int = 20_000, key: str = "doc_id",
-                text: str = "text", label: str = "quality") -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame | None = None, per_label: int = 3000, longest_text: int = 20_000,
+                key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
     """A model of ``label`` (0 or 1), from up to ``per_label`` rows of each value.
 
+    ``labels`` holds ``key, label``; without it, ``label`` is a column of ``docs``.
+
     Rows with a null label or text, and texts of over ``longest_text`` characters, are not
     learnt from. Without any rows, every text scores one half.
     """
-    return train(labelled_sample(labelled, key, text, label, per_label, longest_text))
+    return train(labelled_sample(docs, labels, key, text, label, per_label, longest_text))
 
 
 def quality_of(spark: SparkSession, model: QualityModel, text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import ship_package
@@ -133,21 +133,24 @@ def character_grams(words: list[str], shortest: int, longest: int,
     return np.concatenate(owners), np.concatenate(places)
 
 
-def labelled_sample(rows: DataFrame, key: str, text: str, label: str, per_label: int,
+def labelled_sample(docs: DataFrame, labels: DataFrame | None, key: str, text: str, label: str, per_label: int,
                     longest: int) -> list[tuple[str, object]]:
     """(text, label) of up to ``per_label`` rows of each label, for fitting a classifier.
 
-    Rows come in the order of their ids' hashes, so reruns take the same ones. Null labels
-    and texts, and texts of more than ``longest`` characters, are left out of the sample, so
-    the driver gets at most ``per_label * labels * longest`` characters.
+    ``labels`` holds ``key, label``; without it, ``label`` is a column of ``docs``. Rows are
+    chosen by the hashes of their ids, so reruns take the same ones. Null labels and texts,
+    and texts of more than ``longest`` characters, are left out of the sample, so the driver
+    gets at most ``per_label * labels * longest`` characters. Ids are chosen first and sent
+    to the scan that picks their texts, so no text is shuffled.
     """
-    from pyspark.sql import Window
-
-    known = rows.where(F.col(label).isNotNull() & (F.char_length(text) <= longest))
+    short = docs.where(F.char_length(text) <= longest)
+    known = (short if labels is None else labels).select(F.col(key).alias("key"), F.col(label).alias("label")).where("label is not null")
+    if labels is not None:
+        known = known.join(short.select(F.col(key).alias("key")), "key")
     order = Window.partitionBy("label").orderBy("drawn", "key")
-    chosen = (known.select(F.col(key).alias("key"), F.col(label).alias("label"), F.xxhash64(key).alias("drawn"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-              .select("key", "drawn"))
-    found = (known.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-             .join(F.broadcast(chosen), "key").collect())
+    chosen = (known.distinct().withColumn("drawn", F.xxhash64("key"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place"))
+    own = {"key": F.col(key), "label": F.col(label)} if labels is None else {"key": F.col(key)}
+    found = (short.select(*(column.alias(name) for name, column in own.items()), F.col(text).alias("text"))
+             .join(F.broadcast(chosen), list(own)).collect())
     return [(row.text, row.label) for row in sorted(found, key=lambda row: (row.drawn, row.key, row.text))]

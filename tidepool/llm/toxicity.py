@@ -162,14 +162,16 @@ def _scorer(model: ToxicityModel):
     return score
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 2500, longest_text: int = 20_000, key: str = "doc_id",
-                 text: str = "text", label: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, per_label: int = 2500, longest_text: int = 20_000,
+                 key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """A model of ``label`` (1: toxic, 0: not), from up to ``per_label`` rows of each value.
 
+    ``labels`` holds ``key, label``; without it, ``label`` is a column of ``docs``.
+
     Rows with a null label or text, and texts of over ``longest_text`` characters, are not
     learnt from.
     """
-    return train(labelled_sample(labelled, key, text, label, per_label, longest_text))
+    return train(labelled_sample(docs, labels, key, text, label, per_label, longest_text))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
