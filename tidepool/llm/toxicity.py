@@ -141,7 +141,7 @@ def train(sample: list[tuple[str, int]], held: float = 0.4) -> ToxicityModel:
     runs = [Counter(run for text in texts for run in {text[i:i + GRAM] for i in range(len(text) - GRAM + 1)})
             for texts in seen]
     ordinary = _telling(runs[0], cuts[0], runs[1], cuts[1], 1.5, 3)
-    toxic = _telling(runs[1], cuts[1], runs[0], cuts[0], 4, 5)
+    toxic = _telling(runs[1], cuts[1], runs[0], cuts[0], 5, 5)
     contents = [_dictionary([spans.encode() for text in texts if (spans := _spans(text, telling))])
                 for texts, telling in zip(seen, (ordinary, toxic))]
     packers = [_compressor(content) for content in contents]
