@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tidepool.llm import vectors as vectors_module
 from tidepool.llm.components import connected_components
 from tidepool.llm.vectors import similar_vectors
 
@@ -45,6 +46,21 @@ def test_similar_vectors_equal_all_pairs(spark, tile):
         i: (sum(i in link for link in links), group[i], group[i] == i) for i in range(len(rows))}
 
 
+def test_copies_and_ties_stay_in_small_groups(spark, monkeypatch):
+    compare = vectors_module._tile_links
+
+    def bounded(least, lead, width, table):
+        assert table.num_rows <= 160, table.num_rows
+        return compare(least, lead, width, table)
+
+    monkeypatch.setattr(vectors_module, "_tile_links", bounded)
+    draw = random.Random(6)
+    # All but the copies are 0 along the first axis.
+    rows = [[1.0] + [0.0] * 15] * 400 + [[0.0] + [draw.gauss(0, 1) for _ in range(15)] for _ in range(300)]
+    found = similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), tile=40).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {i: (399, 0) if i < 400 else (0, i) for i in range(700)}
+
+
 def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert [tuple(row) for row in similar_vectors(rows).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]

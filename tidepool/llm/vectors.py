@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by cosine similarity."""
 
 import functools
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -31,10 +32,12 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _rotated(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        turned = _matrix(batch.column("unit"), len(axes)) @ axes
+        unit = _matrix(batch.column("unit"), len(axes)) + 0.0  # makes -0.0 and 0.0 one value
+        turned = unit @ axes
         flat = pa.array(turned.ravel())
         rows = pa.ListArray.from_arrays(np.arange(0, turned.size + 1, len(axes), dtype=np.int32), flat)
-        yield pa.record_batch({"id": batch.column("id"), "unit": rows, "lead": turned[:, 0]})
+        same = pa.array([hashlib.blake2b(row.tobytes(), digest_size=16).digest() for row in unit], pa.binary())
+        yield pa.record_batch({"id": batch.column("id"), "same": same, "unit": rows, "lead": turned[:, 0]})
 
 
 def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -55,6 +58,8 @@ def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def _tile_links(least: float, lead: int, width: int, table: pa.Table) -> pa.Table:
     """Links within a pair of tiles: for each linked vector its number and one id it is joined with.
 
+    A link to a vector counts once for each of its ``copies``.
+
     The dot product of the ``lead`` first dimensions, plus the product of the norms of the
     rest, is the most that a cosine can reach. The norm stands as one more dimension, so one
     small matrix product gives the bound for a whole strip; pairs that stay below ``least``
@@ -62,7 +67,7 @@ def _tile_links(least: float, lead: int, width: int, table: pa.Table) -> pa.Tabl
     """
     table = table.sort_by([("side", "ascending"), ("id", "ascending")])
     ids, second = table["id"].to_numpy(), table["side"].to_numpy().astype(bool)
-    unit = _matrix(table["unit"], width)
+    unit, copies = _matrix(table["unit"], width), table["copies"].to_numpy()
     bound = np.c_[unit[:, :lead], np.linalg.norm(unit[:, lead:], axis=1)].astype(np.float32)
     rows = np.flatnonzero(~second)
     columns = np.flatnonzero(second) if second.any() else rows
@@ -77,25 +82,68 @@ def _tile_links(least: float, lead: int, width: int, table: pa.Table) -> pa.Tabl
             x, y = a[part:part + (1 << 16)], b[part:part + (1 << 16)]
             found = np.einsum("ij,ij->i", unit[x], unit[y]) >= least
             x, y = x[found], y[found]
-            number += np.bincount(x, minlength=len(ids)) + np.bincount(y, minlength=len(ids))
+            for one, other in ((x, y), (y, x)):
+                number += np.bincount(one, copies[other], len(ids)).astype(np.int64)
             _joined(labels, x, y)
     linked = np.flatnonzero(number)
     return pa.table({"id": ids[linked], "n": number[linked], "near": ids[labels[linked]]})
 
 
+def _compared(unit: DataFrame, width: int, least: float, lead: int, tile: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All pairs of the unit vectors ``id, unit`` of one width.
+
+    Returns the rows as ``id, same`` (equal for equal vectors), the distinct vectors as
+    ``id`` (the smallest), ``same, copies`` and their links (see ``_tile_links``).
+    """
+    spark, lead = unit.sparkSession, min(lead, width)
+    sums = (unit.select("unit").mapInArrow(functools.partial(_moments, width), "place long, value double")
+            .groupBy("place").agg(F.sum("value").alias("value")).collect())
+    moments = np.zeros(width * width)
+    for row in sums:
+        moments[row.place] = row.value
+    axes = np.linalg.eigh(moments.reshape(width, width))[1][:, ::-1]
+    id_type = unit.schema["id"].dataType.simpleString()
+    turned = unit.mapInArrow(functools.partial(_rotated, axes), f"id {id_type}, same binary, unit array<double>, lead double").checkpoint()
+    distinct = (turned.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+                                           F.min_by(F.struct("unit", "lead"), "id").alias("v"))
+                .select("id", "same", "copies", "v.unit", "v.lead").checkpoint())
+
+    slices = math.ceil(distinct.count() / tile)
+    cuts = distinct.approxQuantile("lead", [i / slices for i in range(1, slices)], 0.1 / slices) if slices > 1 else []
+    place = F.array_position(F.transform(F.array(*map(F.lit, [*cuts, float("inf")])), lambda cut: F.col("lead") < cut), True) - 1
+    sliced = distinct.select("id", "copies", "unit", "lead", F.least(place, F.lit(slices - 1)).cast("int").alias("slice"))
+    # Equal leading coordinates share a slice, however many there are, so large slices are dealt out by id.
+    edges, starts, parts = [], [0] * slices, [1] * slices
+    for row in sliced.groupBy("slice").agg(F.count("*").alias("rows"), F.min("lead").alias("low"), F.max("lead").alias("high")).orderBy("slice").collect():
+        starts[row.slice], parts[row.slice] = len(edges), math.ceil(row.rows / (1.25 * tile))
+        edges += [row] * parts[row.slice]
+    of_slice = lambda values: F.get(F.array(*map(F.lit, values)), F.col("slice"))
+    placed = sliced.withColumn("tile", (of_slice(starts) + F.pmod(F.xxhash64("id"), of_slice(parts))).cast("int"))
+    reach = math.sqrt(2 - 2 * least) + 1e-6
+    near = [(a, b) for a in range(len(edges)) for b in range(a, len(edges)) if edges[b].low - edges[a].high <= reach]
+    pairs = spark.createDataFrame([(a, b, tile_, tile_ == b != a) for a, b in near for tile_ in {a, b}],
+                                  "a int, b int, tile int, side boolean")
+    links = (placed.join(F.broadcast(pairs), "tile").select("a", "b", "side", "id", "copies", "unit").groupBy("a", "b")
+             .applyInArrow(lambda pair: _tile_links(least, lead, width, pair), f"id {id_type}, n long, near {id_type}")
+             .checkpoint())
+    return turned.select("id", "same"), distinct.select("id", "same", "copies"), links
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.95, lead: int = 12, tile: int = 8192,
                     key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Links and groups of vectors whose cosine is at least ``least``, over all pairs.
 
-    Unit vectors are turned to their principal axes, so the leading dimensions hold most of
-    what tells them apart, and cut into tiles of about ``tile`` rows along the first axis.
-    Unit vectors with that cosine are at most ``sqrt(2 - 2 * least)`` apart on any axis, so
-    only tiles that near are paired; each pair is one group of ``2 * tile`` rows for a task
-    (see ``_tile_links``). A task returns counts and one join for each linked vector, never
-    the pairs, so a large group of copies stays small. Work still grows with the square of
-    the rows that lie near each other; larger tiles copy each row less often.
-
-    Vectors that are null, zero, of another width than the first row's, or hold null or
+    Vectors of one direction are compared as one, with their number, so any number of exact
+    copies costs as much as one. Unit vectors are turned to their principal axes, so the
+    leading dimensions hold most of what tells them apart, and cut into tiles of about
+    ``tile`` rows along the first axis; ties there are dealt out by id. Unit vectors with
+    that cosine are at most ``sqrt(2 - 2 * least)`` apart on any axis, so only tiles that
+    near are paired; each pair is one group of about ``2 * tile`` rows for a task (see
+    ``_tile_links``). A task returns counts and one join for each linked vector, never the
+    pairs. Work still grows with the square of the distinct vectors that lie near each
+    other; larger tiles copy each row less often.
+
+    Vectors that are null, zero, of another width than the most common one, or hold null or
     non-finite numbers link with nothing. Ids must be unique and not null.
 
     Returns ``key, n_links, component_id`` (the smallest key that links reach, its own
@@ -109,37 +157,18 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, lead: int = 12, til
     bad = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (vectors.select(F.col(key).alias("id"), numbers.alias("numbers"), norm.alias("norm"))
               .where(~bad & (F.size("numbers") > 0) & (F.col("norm") > 0)))
-    first = usable.select(F.size("numbers").alias("width")).groupBy("width").count().orderBy(F.desc("count"), "width").first()
     every = vectors.select(F.col(key).alias("id"))
+    first = usable.select(F.size("numbers").alias("width")).groupBy("width").count().orderBy(F.desc("count"), "width").first()
     if first is None:
         return every.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    width, lead = first.width, min(lead, first.width)
-    unit = usable.where(F.size("numbers") == width).select(
+    unit = usable.where(F.size("numbers") == first.width).select(
         "id", F.transform("numbers", lambda x: x / F.col("norm")).alias("unit"))
-    sums = (unit.select("unit").mapInArrow(functools.partial(_moments, width), "place long, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).collect())
-    moments = np.zeros(width * width)
-    for row in sums:
-        moments[row.place] = row.value
-    axes = np.linalg.eigh(moments.reshape(width, width))[1][:, ::-1]
-    id_type = every.schema["id"].dataType.simpleString()
-    turned = unit.mapInArrow(functools.partial(_rotated, axes), f"id {id_type}, unit array<double>, lead double").checkpoint()
-
-    tiles = math.ceil(first["count"] / tile)
-    cuts = turned.approxQuantile("lead", [i / tiles for i in range(1, tiles)], 0.1 / tiles) if tiles > 1 else []
-    place = F.array_position(F.transform(F.array(*map(F.lit, [*cuts, float("inf")])), lambda cut: F.col("lead") < cut), True) - 1
-    placed = turned.select("id", "unit", "lead", F.least(place, F.lit(tiles - 1)).cast("int").alias("tile"))
-    reach = math.sqrt(2 - 2 * least) + 1e-6
-    edges = {row.tile: row for row in placed.groupBy("tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high")).collect()}
-    near = [(a, b) for a in edges for b in edges if a <= b and edges[b].low - edges[a].high <= reach]
-    pairs = spark.createDataFrame([(a, b, tile_, tile_ == b != a) for a, b in near for tile_ in {a, b}],
-                                  "a int, b int, tile int, side boolean")
-    links = (placed.join(F.broadcast(pairs), "tile").select("a", "b", "side", "id", "unit").groupBy("a", "b")
-             .applyInArrow(lambda pair: _tile_links(least, lead, width, pair), f"id {id_type}, n long, near {id_type}")
-             .checkpoint())
-    groups = connected_components(links, "id", "near")
-    return (every.join(links.groupBy("id").agg(F.sum("n").alias("n_links")), "id", "left").join(groups, "id", "left")
+    rows, distinct, links = _compared(unit, first.width, least, lead, tile)
+    found = (distinct.join(links.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
+             .join(connected_components(links, "id", "near"), "id", "left")
+             .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
+    return (every.join(rows.join(found, "same").drop("same"), "id", "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"),
                     F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
