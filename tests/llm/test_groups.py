@@ -61,6 +61,12 @@ def test_copies_and_ties_stay_in_small_groups(spark, monkeypatch):
     assert {row.vec_id: (row.n_links, row.component_id) for row in found} == {i: (399, 0) if i < 400 else (0, i) for i in range(700)}
 
 
+def test_every_width_is_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.1]), (5, [2.0, 0.0, 0.0]), (6, [1.0])]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(1, 1), (1, 1), (2, 3), (2, 3), (2, 3), (0, 6)]
+
+
 def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert [tuple(row) for row in similar_vectors(rows).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]

@@ -143,8 +143,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, lead: int = 12, til
     pairs. Work still grows with the square of the distinct vectors that lie near each
     other; larger tiles copy each row less often.
 
-    Vectors that are null, zero, of another width than the most common one, or hold null or
-    non-finite numbers link with nothing. Ids must be unique and not null.
+    Vectors of each width are compared among themselves, one width after the other. Those
+    that are null, zero, or hold null or non-finite numbers link with nothing. Ids must be
+    unique and not null.
 
     Returns ``key, n_links, component_id`` (the smallest key that links reach, its own
     included) and ``kept`` (whether the row is that one).
@@ -158,13 +159,13 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, lead: int = 12, til
     usable = (vectors.select(F.col(key).alias("id"), numbers.alias("numbers"), norm.alias("norm"))
               .where(~bad & (F.size("numbers") > 0) & (F.col("norm") > 0)))
     every = vectors.select(F.col(key).alias("id"))
-    first = usable.select(F.size("numbers").alias("width")).groupBy("width").count().orderBy(F.desc("count"), "width").first()
-    if first is None:
+    widths = sorted(row.width for row in usable.select(F.size("numbers").alias("width")).distinct().collect())
+    if not widths:
         return every.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    unit = usable.where(F.size("numbers") == first.width).select(
-        "id", F.transform("numbers", lambda x: x / F.col("norm")).alias("unit"))
-    rows, distinct, links = _compared(unit, first.width, least, lead, tile)
+    unit = usable.select("id", F.transform("numbers", lambda x: x / F.col("norm")).alias("unit"))
+    compared = [_compared(unit.where(F.size("unit") == width), width, least, lead, tile) for width in widths]
+    rows, distinct, links = (functools.reduce(DataFrame.union, parts) for parts in zip(*compared))
     found = (distinct.join(links.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
              .join(connected_components(links, "id", "near"), "id", "left")
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
