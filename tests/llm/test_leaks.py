@@ -48,9 +48,20 @@ def test_leaks(spark, odd_documents):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items] + odd, "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.edits for row in find_leaks(docs, benchmark).collect()}
     for key, edits in found.items():
-        item = dict(items)[key[1]]
+        item = (dict(items) | {902: ["the", "of"]})[key[1]]
         assert edits == plain_edits([w.decode() for w in words_of(dict((r[0], r[1]) for r in rows)[key[0]])], item) <= edits_allowed(len(item), 0.8)
+    assert {doc for doc, item in found if item == 902} == {
+        row[0] for row in rows if " the of " in f" {' '.join(w.decode() for w in words_of(row[1]))} "}
     caught = [share for key, (i, share) in planted.items() if (key, i) in found]
     assert caught.count(0) == 60 and caught.count(0.5) >= 58 and caught.count(1) >= 54
     assert find_leaks(odd_documents, benchmark).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Invented sentences, not taken from a real benchmark.
+    items = [(1, "Blue whales sing"), (2, "水在一百度时会沸腾吗？"), (3, "ปลาว่ายน้ำในทะเล"), (4, "猫です"), (5, "Who sings best at night?")]
+    docs = [(1, "They say: blue\nwhales SING."), (2, "Blue whales never sing; who sings worst at night"), (3, "老师问我们水在一百度时会沸腾吗？我们说会。"),
+            (4, "老师问我们水在一百度时不会沸腾吗？我们说会。"), (5, "เมื่อวานปลาว่ายน้ำในทะเลลึก"), (6, "これは猫です。"), (7, "これは犬です。"), (8, "who sings best at night"), (9, "sing")]
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(row) for row in find_leaks(*frames).collect()} == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0), (6, 4, 0), (8, 5, 0)}

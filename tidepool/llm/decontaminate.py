@@ -13,18 +13,26 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import per_text
 from tidepool.session import ship_package
 
-#: The fewest words of an item that can be told from chance.
+#: The fewest words of an item that may be edited; shorter ones are only found word for word.
 SHORTEST = 6
 #: Walks (each a hash table) and words drawn from each, which give the recall that tests measure.
 TABLES, DRAWN = 24, 3
 #: Bits of the two filters, whose size stays the same however many items there are.
 FILTER_BITS = 1 << 24
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese characters, with the full-width forms.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u312f\u31a0-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Runs of letters and digits in lower case; characters beyond ASCII count as letters."""
-    return _WORDS.findall((text or "").lower().encode("utf-8", "replace"))
+    """Runs of letters and digits in lower case; characters beyond ASCII count as letters.
+
+    In scripts that put no spaces between words, each character is a word.
+    """
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text.replace("\u3000", " "))
+    return _WORDS.findall(text.lower().encode("utf-8", "replace"))
 
 
 def edits_allowed(words: int, similarity: float) -> int:
@@ -35,6 +43,8 @@ def edits_allowed(words: int, similarity: float) -> int:
 @functools.cache
 def _size_class(words: int) -> tuple[int, int]:
     """The range of item lengths, from the first up to the second, that ``words`` falls in."""
+    if words < SHORTEST:
+        return words, words + 1
     low = SHORTEST
     while words >= low * 3 // 2:
         low = low * 3 // 2
@@ -60,8 +70,15 @@ def _signatures(codes: np.ndarray, starts: np.ndarray, low: int) -> np.ndarray:
     whether it moves on. Walks over two texts that differ by few edits fall in step again
     after each, so edit distance becomes Hamming distance between the words read. Each
     signature hashes a few words read at random steps. Walks take ``1.4 * low`` steps and so
-    move over about 0.7 of the shortest item of the class, seldom past its end.
+    move over about 0.7 of the shortest item of the class, seldom past its end. Items of
+    fewer than ``SHORTEST`` words have one hash, of all their words.
     """
+    if low < SHORTEST:
+        mixed = np.full((1, len(starts)), low, np.uint64)
+        for place in range(low):
+            mixed = (mixed ^ codes[starts + place]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(31)
+        return mixed
     coins, drawn = _walks(low)
     padded = np.concatenate([codes, np.zeros(len(drawn) + 1, np.uint32)])
     at = np.tile(starts, (TABLES, 1))
@@ -105,7 +122,7 @@ def _place(signatures: np.ndarray) -> np.ndarray:
 def _prepared_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [(i, words) for i, text in enumerate(batch.column("text").to_pylist())
-                if len(words := words_of(text)) >= SHORTEST]
+                if (words := words_of(text))]
         codes = [_codes(words) for _, words in kept]
         lows = [_size_class(len(words))[0] for _, words in kept]
         signatures = [_signatures(c, np.zeros(1, np.int64), low)[:, 0].view(np.int64) for c, low in zip(codes, lows)]
@@ -131,17 +148,21 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
     """Stretches of a document, as first and last word, with signatures that items have too.
 
     An item of n words with e edits keeps at least ``n - 2 - 3e`` of its runs of three
-    words; only starts of windows with as many known runs are walked.
+    words; only starts of windows with as many known runs are walked. Items that may not be
+    edited are looked up at every word.
     """
     known = np.concatenate([[0], np.cumsum(_in_filter(runs, _trigrams(codes).astype(np.int64)))])
     for low in lows:
         lengths = range(low, _size_class(low)[1])
-        reach = max(n + edits_allowed(n, similarity) for n in lengths)
-        need = max(1, min(n - 2 - 3 * edits_allowed(n, similarity) for n in lengths))
-        if known[-1] < need:
-            continue
-        first = np.arange(len(known) - 1)
-        starts = first[known[np.minimum(first + reach - 2, len(known) - 1)] - known[:-1] >= need]
+        if low < SHORTEST:
+            reach, starts = low, np.arange(len(codes) - low + 1)
+        else:
+            reach = max(n + edits_allowed(n, similarity) for n in lengths)
+            need = max(1, min(n - 2 - 3 * edits_allowed(n, similarity) for n in lengths))
+            if known[-1] < need:
+                continue
+            first = np.arange(len(known) - 1)
+            starts = first[known[np.minimum(first + reach - 2, len(known) - 1)] - known[:-1] >= need]
         if not len(starts):
             continue
         signatures = _signatures(codes, starts, low)
@@ -194,11 +215,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, key:
     """Documents that hold a passage like a benchmark item: one row for each of both.
 
     Words are runs of letters and digits in lower case, so case, punctuation and line
-    breaks don't matter. A passage is like an item if the word edits between them are at
+    breaks don't matter; scripts without spaces count by character. A passage is like an item if the word edits between them are at
     most ``1 - similarity`` of the item's words. Windows of each item's size at every word
     of every document are hashed by random walks (see ``_signatures``) and meet the items'
     hashes in a join; the stretches found are then compared word by word. Items of fewer
-    than six words, and null items and texts, have no leaks.
+    than six words must stand in the document word for word, as edits would leave too little
+    to tell them from chance. Items without words and null texts have no leaks.
 
     Two filters of 2 MB, whatever the number of items, spare most windows the walk and the
     join; they drop none that could match.
@@ -222,6 +244,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, key:
     met = (stretches.withColumn("signature", F.explode("signatures")).join(entries, "signature")
            .select("id", "stretch", "item", "passage").distinct())
     edits = per_text(spark, _checker, pa.int64())(F.concat_ws("\n", "stretch", "passage"))
-    allowed = F.floor(F.size(F.split("passage", " ")) * F.lit(1 - similarity) + 1e-9)
+    length = F.size(F.split("passage", " "))
+    allowed = F.when(length < SHORTEST, 0).otherwise(F.floor(length * F.lit(1 - similarity) + 1e-9))
     return (met.withColumn("edits", edits).where(F.col("edits") <= allowed)
             .groupBy(F.col("id").alias(key), F.col("item").alias(item_key)).agg(F.min("edits").alias("edits")))
