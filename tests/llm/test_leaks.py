@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from tidepool.llm import decontaminate
 from tidepool.llm.decontaminate import edits_allowed, fewest_edits, find_leaks, words_of
 
 
@@ -65,3 +68,21 @@ def test_short_items_and_scripts_without_spaces(spark):
             (4, "老师问我们水在一百度时不会沸腾吗？我们说会。"), (5, "เมื่อวานปลาว่ายน้ำในทะเลลึก"), (6, "これは猫です。"), (7, "これは犬です。"), (8, "who sings best at night"), (9, "sing")]
     frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(row) for row in find_leaks(*frames).collect()} == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0), (6, 4, 0), (8, 5, 0)}
+
+
+def test_stretches_hold_the_whole_passage():
+    draw = random.Random(8)
+    text = lambda n: [b"w%d" % draw.randrange(3000) for _ in range(n)]
+    found = 0
+    for i in range(200):
+        item = text(draw.randint(20, 40))
+        edits = [b"edit"] * edits_allowed(len(item), 0.8)
+        passage = item[:1] + edits + item[1 + len(edits):] if i % 2 else item[:-1 - len(edits)] + edits + item[-1:]
+        codes, low = decontaminate._codes(item), decontaminate._size_class(len(item))[0]
+        hashes = decontaminate._place(decontaminate._signatures(codes, np.zeros(1, np.int64), low).ravel())
+        filters = [decontaminate._filter(places) for places in (decontaminate._trigrams(codes).astype(np.int64), hashes)]
+        doc = decontaminate._codes(text(50) + passage + text(50))
+        for start, end, _ in decontaminate._suspects(doc, *filters, [low], 0.8):
+            assert start <= 50 and end >= 50 + len(passage), (i, start, end, len(passage))
+            found += 1
+    assert found >= 170

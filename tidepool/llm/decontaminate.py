@@ -150,14 +150,18 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
     An item of n words with e edits keeps at least ``n - 2 - 3e`` of its runs of three
     words; only starts of windows with as many known runs are walked. Items that may not be
     edited are looked up at every word.
+
+    A walk may start beside a passage and fall in step with the item's up to its first read,
+    so stretches have room for those steps, and for edits, on both sides.
     """
     known = np.concatenate([[0], np.cumsum(_in_filter(runs, _trigrams(codes).astype(np.int64)))])
     for low in lows:
         lengths = range(low, _size_class(low)[1])
         if low < SHORTEST:
-            reach, starts = low, np.arange(len(codes) - low + 1)
+            reach, room, starts = low, 0, np.arange(len(codes) - low + 1)
         else:
             reach = max(n + edits_allowed(n, similarity) for n in lengths)
+            room = edits_allowed(lengths[-1], similarity) + int(_walks(low)[1].argmax(0).max())
             need = max(1, min(n - 2 - 3 * edits_allowed(n, similarity) for n in lengths))
             if known[-1] < need:
                 continue
@@ -169,7 +173,8 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
         shared = _in_filter(hashes, _place(signatures.ravel())).reshape(signatures.shape)
         hit = np.flatnonzero(shared.any(0))
         for group in np.split(hit, np.flatnonzero(np.diff(starts[hit]) > reach) + 1) if len(hit) else []:
-            yield int(starts[group[0]]), int(starts[group[-1]]) + reach, np.unique(signatures[:, group][shared[:, group]])
+            first, last = int(starts[group[0]]), int(starts[group[-1]])
+            yield max(0, first - room), last + reach + room, np.unique(signatures[:, group][shared[:, group]])
 
 
 def _scan(runs: bytes, hashes: bytes, lows: list[int], similarity: float,
