@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.decontaminate import find_leaks
 from tidepool.llm.jobs import toxicity_model
 from tidepool.llm.lines import drop_shared_lines
-from tidepool.llm.mixture import mix_sources, training_order
+from tidepool.llm.mixture import training_order
 from tidepool.llm.simhash import simhash_groups
 from tidepool.llm.texts import table
 from tidepool.llm.toxicity import toxicity_of
@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training run: documents in order of position, each as often as it is taken."""
-    return training_order(docs, mix_sources(docs))
+    return training_order(docs)
 
 
 STAGES = [

@@ -56,7 +56,15 @@ def test_times_invert_the_demand(spark):
 
 def test_training_order_repeats_documents(odd_documents):
     mix = by_position(mix_sources(odd_documents)).collect()
-    order = training_order(odd_documents, mix_sources(odd_documents)).collect()
+    order = training_order(odd_documents).collect()
     assert Counter(row.doc_id for row in order) == Counter({row.doc_id: len(row.positions) for row in mix if row.positions})
     assert [row.position_ for row in order] == sorted(row.position_ for row in order)
     assert mix_sources(odd_documents.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    rows = [(None, "a b c", None), (None, "d e", None), (1, "f g h", None), (1, "i", None), (2, "j k", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = training_order(docs, share=2.0).collect()
+    assert Counter(row.text for row in order) == {row[1]: 2 for row in rows}
+    assert len({row.position for row in order}) == 10

@@ -59,7 +59,7 @@ def training_time(part: Column, slope: Column) -> Column:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), slopes: Sequence[float] = (-0.5, 0.5, 0.0),
                 share: float = 1.5, repeats: int = 2, buckets: int = 1024, key: str = "doc_id",
-                text: str = "text", source: str = "source") -> DataFrame:
+                text: str = "text", source: str = "source", carry: str | None = None) -> DataFrame:
     """How often and when each document is trained on, in a mix with given weights by source.
 
     A source's documents stand in a fixed random order, ``repeats`` times in a row. Those
@@ -70,31 +70,37 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), slopes: S
 
     Word counts are summed in ``buckets`` slices of each source's order, so no task has to
     run through a whole source. Null texts and texts without words have size 0 and are not
-    taken. Reruns give the same mix. Other columns of ``docs`` are ignored.
+    taken. Reruns give the same mix. Every row is a document of its own, also if its key is
+    null or repeated. Other columns of ``docs`` are ignored.
 
     Returns ``key, size, source_size, target, taken`` (words, repeats counted) and
-    ``positions`` (an array, one for each time it is taken).
+    ``positions`` (an array, one for each time it is taken); with ``carry``, also a column of
+    that name with the document's whole row.
     """
-    # A document is known by its key; its random place comes from the key's hash.
-    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
+    carried = [F.struct("*").alias(carry)] if carry else []
+    # A document's random place comes from the hash of its key, or of its text if it has none.
+    sized = docs.select(F.col(key).alias("id"), F.struct(F.col(source).alias("name")).alias("from"), F.col(source).alias("source"),
                         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64(key).alias("drawn"))
+                        F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)).alias("drawn"),
+                        F.xxhash64(text).alias("tie"), *carried)
     sized = sized.withColumn("bucket", F.pmod(F.shiftright("drawn", 32), F.lit(buckets)))
     targets = source_targets(sized, weights, slopes, share, repeats)
     slices = sized.groupBy("source", "bucket").agg(F.sum("size").alias("slice"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slices.select(F.col("source").alias("s"), F.col("bucket").alias("b"),
-                           F.coalesce(F.sum("slice").over(earlier), F.lit(0)).alias("start"))
-    starts = starts.join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("source")
-    placed = sized.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-    within = Window.partitionBy("source", "bucket").orderBy("drawn", "id").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.select(F.col("source").alias("s"), "bucket", F.coalesce(F.sum("slice").over(earlier), F.lit(0)).alias("start"))
+    # Within a struct, null equals null, so the join and the window deal rows out alike and move them once.
+    starts = (starts.join(targets, F.col("s").eqNullSafe(F.col("source")))
+              .withColumn("from", F.struct(F.col("s").alias("name"))).drop("source", "s"))
+    placed = sized.join(starts, ["from", "bucket"])
+    within = Window.partitionBy("from", "bucket").orderBy("drawn", "id", "size", "tie").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
     times = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda turn: F.col("middle") + turn * F.col("source_size")),
                      lambda at: (at <= F.col("target")) & (F.col("size") > 0))
     return (placed.withColumn("middle", middle).withColumn("times", times)
             .select(F.col("id").alias(key), "size", "source_size", "target",
                     (F.size("times") * F.col("size")).alias("taken"),
-                    F.transform("times", lambda at: training_time(at / F.col("target"), F.col("slope"))).alias("positions")))
+                    F.transform("times", lambda at: training_time(at / F.col("target"), F.col("slope"))).alias("positions"),
+                    *([carry] if carry else [])))
 
 
 def by_position(mix: DataFrame) -> DataFrame:
@@ -102,13 +108,12 @@ def by_position(mix: DataFrame) -> DataFrame:
     return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), *mix.columns[:1])
 
 
-def training_order(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+def training_order(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` as the training run reads them: a row for each time a document is taken.
 
-    Adds ``position`` (with underscores at the end if ``docs`` has such a column), by which
-    the rows are range-sorted.
+    ``settings`` are those of ``mix_sources``. Adds ``position`` (with underscores at the end
+    if ``docs`` has such a column), by which the rows are range-sorted.
     """
     position = free_name(docs, "position")
-    taken = mix.select(F.col(key).alias("_of"), F.explode("positions").alias(position))
-    both = docs.alias("d").join(taken.alias("m"), F.col(f"d.{key}") == F.col("m._of"))
-    return both.select("d.*", f"m.{position}").orderBy(position)
+    mix = mix_sources(docs, carry="_row", **settings)
+    return mix.select("_row.*", F.explode("positions").alias(position)).orderBy(position)
