@@ -19,7 +19,8 @@ def lines(spark):
     messages = spark.createDataFrame([("c1", 0, "user", "hi\n\"you\""), ("c1", 1, "assistant", None), ("c2", 0, None, "x")],
                                      "conv_id string, turn int, role string, text string")
     calls = spark.createDataFrame(CALLS, "conv_id string, turn int, call_id string, tool string, arguments string, needs array<string>")
-    results = spark.createDataFrame([("a", "2"), ("b", "z"), ("b", "y"), ("lost", "?"), (None, "?")], "call_id string, content string")
+    results = spark.createDataFrame([("c1", "a", "2"), ("c1", "b", "z"), ("c1", "b", "y"), ("c1", "lost", "?"), ("c2", None, "?")],
+                                    "conv_id string, call_id string, content string")
     tools = spark.createDataFrame(TOOLS, "tool string, parameter string, kind string, required boolean")
     assert chat_lines(messages.limit(0), calls.limit(0), results, tools).count() == 0
     return chat_lines(messages, calls, results, tools).collect()
@@ -28,14 +29,14 @@ def lines(spark):
 def test_calls_stand_before_those_that_need_them(lines):
     assert [(row.call_id, row.part) for row in lines if row.conv_id == "c1" and row.turn == 1] == [
         (None, 0), ("b", 1), ("b", 2), ("a", 1), ("a", 2), ("k", 1)]
-    assert [row.call_id for row in lines if row.conv_id == "c2"] == [None, "r1", "r2"]
+    assert [row.call_id for row in lines if row.conv_id == "c2"] == [None, None, "r1", "r2"]
     assert {row.call_id: row.answered for row in lines if row.part == 1}["k"] is False
 
 
 def test_arguments_are_checked(lines):
     assert {row.call_id: row.problems for row in lines if row.part == 1 and row.call_id != "n"} == {
         "a": [], "b": [], "k": ["unknown z", "x is no number"], "d": ["missing q"], "e": ["unknown tool"], "f": ["no object"],
-        "g": ["no object"], "r1": [], "r2": []}
+        "g": ["no object"], "r1": [], "r2": [], None: ["no object"]}
 
 
 def test_lines_are_canonical(lines):
@@ -44,3 +45,19 @@ def test_lines_are_canonical(lines):
     by_call = {(row.call_id, row.part): json.loads(row.line) for row in lines}
     assert by_call["a", 1] == {"arguments": {"n": 2, "q": "é"}, "id": "a", "name": "find", "role": "call"}
     assert by_call["b", 2] == {"content": "y", "id": "b", "role": "tool"} and by_call["f", 1]["arguments"] == "oops"
+
+
+def test_ids_count_within_their_conversation(spark):
+    messages = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    calls = spark.createDataFrame([(conv, 0, *call) for conv in (1, 2) for call in (
+        ("call_0", "find", f'{{"q":"{conv}"}}', ["call_1"]), ("call_1", "find", '{"q":"x"}', []),
+        (None, "find", '{"q":"y"}', ["call_0"]), (None, "find", '{"q":"z"}', ["call_0"]))],
+        "conv_id long, turn int, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "call_0", "one"), (2, "call_0", "two")], "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame(TOOLS, "tool string, parameter string, kind string, required boolean")
+    found = chat_lines(messages, calls, results, tools).collect()
+    for conv, content in ((1, "one"), (2, "two")):
+        own = [row for row in found if row.conv_id == conv]
+        assert [(row.call_id, row.part, row.answered) for row in own] == [
+            ("call_1", 1, False), ("call_0", 1, True), ("call_0", 2, None), (None, 1, False), (None, 1, False)]
+        assert json.loads(own[1].line)["arguments"] == {"q": str(conv)} and json.loads(own[2].line)["content"] == content

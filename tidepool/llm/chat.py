@@ -39,29 +39,35 @@ def checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
     return joined.withColumn("problems", problems).drop("_schema", "_tool", "_held")
 
 
+def _call_key(call_id: str, *own: Column) -> Column:
+    """Names a call within its conversation; never null, so calls without a conversation are linked too."""
+    return F.to_json(F.struct("conv_id", F.col(call_id).alias("call_id"), *own))
+
+
 def ordered_calls(calls: DataFrame) -> DataFrame:
-    """``call_id, level`` for each call: 0 if it needs no other call, else one above the highest it needs.
+    """``call, level`` for each call: 0 if it needs no other call, else one above the highest it needs.
 
-    ``needs`` lists the ids of calls whose results a call uses. Ids that no call has, and
+    ``call`` is a key of the whole table (see ``_call_key``), and ``needs`` lists the ids of
+    calls of the same conversation whose results a call uses. Ids that no call has, and
     calls of other turns, don't hold a call back: turns are in order already. Calls that
     need each other in a circle get the level null. Each round is one checkpointed join that
     settles all calls whose needs are settled, so there are as many as the longest chain
     of calls within one turn.
     """
     checkpoint_root(calls.sparkSession)
-    known = calls.select("conv_id", "turn", "call_id").distinct()
-    needs = (calls.select("conv_id", "turn", "call_id", F.explode("needs").alias("need")).distinct()
-             .join(known.withColumnRenamed("call_id", "need"), ["conv_id", "turn", "need"]).select("call_id", "need").checkpoint())
+    known = calls.select("turn", "call").distinct()
+    needs = (calls.select("conv_id", "turn", "call", F.explode("needs").alias("id")).select("turn", "call", _call_key("id").alias("need")).distinct()
+             .join(known.withColumnRenamed("call", "need"), ["turn", "need"]).select("call", "need").checkpoint())
     waiting = needs
-    settled = known.select("call_id").distinct().join(needs, "call_id", "left_anti").withColumn("level", F.lit(0)).checkpoint()
+    settled = known.select("call").distinct().join(needs, "call", "left_anti").withColumn("level", F.lit(0)).checkpoint()
     level = 0
     while not waiting.isEmpty():
         level += 1
-        still = waiting.join(settled.where(F.col("level") == level - 1).select(F.col("call_id").alias("need")), "need", "left_anti").checkpoint()
-        done = waiting.select("call_id").distinct().join(still, "call_id", "left_anti")
+        still = waiting.join(settled.where(F.col("level") == level - 1).select(F.col("call").alias("need")), "need", "left_anti").checkpoint()
+        done = waiting.select("call").distinct().join(still, "call", "left_anti")
         more = done.withColumn("level", F.lit(level)).checkpoint()
         if more.isEmpty():
-            return settled.union(waiting.select("call_id", F.lit(None).cast("int").alias("level")).distinct())
+            return settled.union(waiting.select("call", F.lit(None).cast("int").alias("level")).distinct())
         settled, waiting = settled.union(more), still
     return settled
 
@@ -70,7 +76,8 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
     """Every message, tool call and tool result as a line of canonical JSON, in reading order.
 
     Inputs: ``messages`` (conv_id, turn, role, text), ``calls`` (conv_id, turn, call_id, tool,
-    arguments, needs), ``results`` (call_id, content) and ``tools`` (see ``checked_calls``).
+    arguments, needs), ``results`` (conv_id, call_id, content) and ``tools`` (see
+    ``checked_calls``). Call ids need only be unique within a conversation.
     Calls follow the message of their turn, each before those that need it, and each with its
     result behind it. Canonical JSON has sorted keys, no white space and no null fields.
     A conversation is never gathered in one task: rows are range-sorted by conversation,
@@ -78,16 +85,20 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, tools:
 
     Arguments that are not JSON stand as a string. Repeated calls count once, and so do
     repeated results (the smallest content is taken). A result without a call is left out; a
-    call without a result has ``answered`` false. Calls in a circle come last, in id order.
+    call without a result has ``answered`` false, as has each call without an id. Calls in a
+    circle come last, in id order.
 
     Returns ``conv_id, turn, level, call_id, part`` (0 message, 1 call, 2 result), ``line,
     problems, answered``; the last two are null for all but calls.
     """
-    calls = calls.where(F.col("call_id").isNotNull()).dropDuplicates(["call_id"])
-    levels = ordered_calls(calls).withColumnRenamed("call_id", "_call")
-    answers = results.groupBy(F.col("call_id").alias("_for")).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
-    linked = (checked_calls(calls, tools).join(levels, F.col("call_id") == F.col("_call"))
-              .join(answers, F.col("call_id") == F.col("_for"), "left")
+    # Calls without an id are all kept; those with the same turn and needs have one place in the order.
+    unnamed = F.when(F.col("call_id").isNull(), F.struct("turn", "needs")).alias("unnamed")
+    calls = calls.withColumn("call", _call_key("call_id", unnamed))
+    calls = calls.where("call_id is not null").dropDuplicates(["call"]).union(calls.where("call_id is null"))
+    levels = ordered_calls(calls).withColumnRenamed("call", "_call")
+    answers = results.where("call_id is not null").groupBy(_call_key("call_id").alias("_for")).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    linked = (checked_calls(calls, tools).join(levels, F.col("call") == F.col("_call"))
+              .join(answers, F.col("call") == F.col("_for"), "left")
               .withColumn("level", F.coalesce("level", F.lit(2**31 - 1))))
     said = messages.select(
         "conv_id", "turn", F.lit(-1).alias("level"), F.lit(None).cast("string").alias("call_id"), F.lit(0).alias("part"),
