@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import language, quality, toxicity
+from tidepool.llm.clusters import cluster_vectors
 from tidepool.llm.decontaminate import find_leaks
 from tidepool.llm.lines import drop_shared_lines
 from tidepool.llm.mixture import by_position, mix_sources
+from tidepool.llm.passages import drop_repeated_passages
+from tidepool.llm.phrases import collocations
 from tidepool.llm.simhash import simhash_groups
 from tidepool.llm.texts import fold, table
 from tidepool.llm.tokens import count_tokens
@@ -76,3 +79,19 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs.where(~held_out), table(spark, data_dir, "labels"))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(spark, model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def vector_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words before and removed, and a digest of those left, for every document."""
+    left = drop_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import ship_package
+from tidepool.session import scratch_path, ship_package
 
 GROUP_CHARS = 2_000_000
 
@@ -24,6 +24,13 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` by way of a table in the shared folder, so that joins know its size."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``frame`` has it in any case."""
     taken = {column.lower() for column in frame.columns}
