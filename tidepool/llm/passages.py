@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.runs import Vocabulary, pack, unpack, word_hashes
+from tidepool.llm.runs import FACTOR, hashed_words, mixed, pack, unpack
 from tidepool.llm.texts import free_name, stored
 from tidepool.session import ship_package
 
@@ -17,20 +17,19 @@ from tidepool.session import ship_package
 PERIOD, COVER = 7, (0, 1, 3)
 #: Hashes that a task sorts at once, and bytes of text whose hashes meet in one group.
 SORTED, GROUP_BYTES = 1_000_000, 32_000_000
-#: Distinct words that a task remembers the hashes of.
-WORDS = 500_000
-MULTIPLIER = np.int64(-7046029254386353131)
+#: Bytes of text that are hashed at once.
+CHUNK = 4_000_000
 
 
 def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` numbers in a row."""
-    mixed = np.zeros(max(0, len(hashes) - width + 1), np.int64)
+    sums = np.zeros(max(0, len(hashes) - width + 1), np.int64)
     for place in range(width):
-        mixed = mixed * MULTIPLIER + hashes[place:place + len(mixed)]
-    return mixed ^ (mixed >> np.int64(29))
+        sums = sums * np.int64(FACTOR) + hashes[place:place + len(sums)]
+    return mixed(sums)
 
 
-def _inside(starts: list[int], ends: list[int], size: int) -> np.ndarray:
+def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in one of the spans."""
     edges = np.zeros(size + 1, np.int64)
     np.add.at(edges, np.minimum(starts, size), 1)
@@ -80,6 +79,21 @@ def _sent(parts: int, first_too: bool, rows: np.ndarray) -> Iterator[pa.RecordBa
                            "packed": pa.array([pack(*rows[:, edges[p]:edges[p + 1]]) for p in used], pa.binary())})
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows in lists of about ``CHUNK`` bytes of text, which comes as bytes."""
+    rows, size = [], 0
+    for batch in batches:
+        for number, text in enumerate(batch["text"].cast(pa.binary())):
+            raw = text.as_py() or b""
+            rows.append({name: batch[name][number] for name in batch.schema.names} | {"text": raw})
+            size += len(raw)
+            if size >= CHUNK:
+                yield rows
+                rows, size = [], 0
+    if rows:
+        yield rows
+
+
 def _hashed(parts: int, length: int, spans: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of every document's windows, in packed runs for their groups.
 
@@ -87,22 +101,27 @@ def _hashed(parts: int, length: int, spans: bool, batches: Iterator[pa.RecordBat
     windows of ``length`` words that start in one of the document's spans.
     """
     width = length if spans else length - PERIOD + 1
-    words, held, number = Vocabulary(word_hashes), [], 0
-    for batch in batches:
-        columns = [batch.column(name).to_pylist() if name in batch.schema.names else None for name in ("starts", "ends")]
-        for row, (key, twin, text) in enumerate(zip(batch["id"].to_pylist(), batch["twin"].to_pylist(), batch["text"].cast(pa.binary()))):
-            hashes = words.numbers((text.as_py() or b"").split())
-            hashes = _windows(words.values[hashes], width)
-            chosen = (_inside(columns[0][row], columns[1][row], len(hashes)) if spans
-                      else np.isin(np.arange(len(hashes)) % PERIOD, COVER))
-            places = np.flatnonzero(chosen)
-            held.append(np.vstack([hashes[places], np.full(len(places), key), np.full(len(places), twin), places]))
-            number += len(places)
-            if number >= SORTED:
-                yield from _sent(parts, not spans, np.concatenate(held, axis=1))
-                held, number = [], 0
-            if len(words.ids) > WORDS:
-                words = Vocabulary(word_hashes)
+    held, number = [], 0
+    for rows in _chunks(batches):
+        keys, twins = (np.array([row[name].as_py() for row in rows]) for name in ("id", "twin"))
+        begins = np.cumsum([0] + [len(row["text"]) + 1 for row in rows])
+        hashes, starts = hashed_words(b" ".join(row["text"] for row in rows))
+        first = np.searchsorted(starts, begins)
+        document = np.repeat(np.arange(len(rows)), np.diff(first))
+        place = np.arange(len(hashes)) - first[document]
+        hashes = _windows(hashes, width)
+        if spans:
+            begin, end = (np.concatenate([row[name].values.to_numpy() + at for row, at in zip(rows, first)]) for name in ("starts", "ends"))
+            chosen = _inside(begin, end, len(hashes))
+        else:
+            chosen = np.isin(np.arange(PERIOD), COVER)[place[:len(hashes)] % PERIOD]
+        chosen &= document[:len(hashes)] == document[width - 1:]
+        at = np.flatnonzero(chosen)
+        held.append(np.vstack([hashes[at], keys[document[at]], twins[document[at]], place[at]]))
+        number += len(at)
+        if number >= SORTED:
+            yield from _sent(parts, not spans, np.concatenate(held, axis=1))
+            held, number = [], 0
     if number:
         yield from _sent(parts, not spans, np.concatenate(held, axis=1))
 

@@ -3,33 +3,34 @@
 import functools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.runs import Vocabulary, pack, unpack, word_hashes
+from tidepool.llm.runs import hashed_words, mixed, pack, unpack
 from tidepool.llm.texts import stored
 from tidepool.session import ship_package
 
 #: Phrases have at most this many words.
 LONGEST = 4
-#: Bits of a word's number within a phrase's key, and distinct words that a task numbers.
+#: Bits of a word's number within a phrase's key, and distinct words that a task keeps.
 BITS, WORDS = 21, 500_000
 #: Characters cut into words at once, phrases that a trie holds, and those that a container holds before it bursts.
-CHARS, HELD, BURST = 2_000_000, 1_500_000, 50_000
+CHARS, HELD, BURST = 4_000_000, 1_500_000, 50_000
 #: Words of text whose phrases meet in one group, and most frequent words known to every task.
 GROUP_WORDS, KNOWN_WORDS = 2_000_000, 4_000_000
 BREAK = b"."
 _TABLE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 9)
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Languages with words of their texts; ``BREAK`` stands wherever a piece ends."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Languages with much of their text at a time; ``BREAK`` stands as a word wherever a piece ends."""
     def cut(lang, texts):
-        return lang, (b" . ".join(texts)).replace(BREAK, b" . ").split()
+        return lang, BREAK.join(texts).replace(BREAK, b" . ")
 
     held: dict[str, list[bytes]] = {}
     size: Counter = Counter()
@@ -46,9 +47,11 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
         yield cut(lang, texts)
 
 
-def _codes(lang: str, words: Iterable[bytes]) -> np.ndarray:
+def _codes(lang: str, raw: bytes) -> np.ndarray:
     """A hash of each word in its language, told from small numbers by a bit that is always set."""
-    return word_hashes(words, lang.encode() + b" ") | np.int64(1 << 62)
+    from xxhash import xxh64_intdigest
+
+    return mixed(hashed_words(raw)[0] ^ (xxh64_intdigest(lang) >> 1)) | np.int64(1 << 62)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +60,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in counts.items():
             words.pop(BREAK, None)
             yield pa.record_batch({"lang": pa.array([lang] * len(words), pa.string()), "word": pa.array(words.keys(), pa.binary()).cast(pa.string()),
-                                   "code": _codes(lang, words), "n": pa.array(words.values(), pa.int64())})
-    for lang, words in _word_lists(batches):
-        counts.setdefault(lang, Counter()).update(words)
+                                   "code": _codes(lang, b" ".join(words)), "n": pa.array(words.values(), pa.int64())})
+    for lang, text in _pieces(batches):
+        counts.setdefault(lang, Counter()).update(text.split())
         if sum(map(len, counts.values())) > WORDS:
             yield from sent()
             counts = {}
@@ -118,75 +121,81 @@ class PhraseTrie:
         Returns the columns first word, rest and count, sorted by phrase.
         """
         sizes = {word: self._size(node) for word, node in self.root.items()}
-        runs = [np.zeros((3, 0), np.int64)]
+        runs: list[tuple[int, int, Counter]] = []
         for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.size <= keep:
                 break
-            runs += self._run(self.root.pop(word), word, 0, LONGEST - 2)
+            self._collect(runs, self.root.pop(word), word, 0, LONGEST - 2)
             self.size -= sizes[word]
-        rows = np.concatenate(runs, axis=1)
-        return rows[:, np.lexsort((rows[1], rows[0]))]
+        lengths = [len(container) for _, _, container in runs]
+        whole = lambda numbers: np.fromiter(numbers, np.int64, sum(lengths))
+        first, above = (np.repeat(np.array([run[i] for run in runs], np.int64), lengths) for i in (0, 1))
+        rest = whole(chain.from_iterable(container for _, _, container in runs)) | above
+        number = whole(chain.from_iterable(container.values() for _, _, container in runs))
+        order = np.lexsort((rest, first))
+        return np.vstack([first, rest, number])[:, order]
 
     def _size(self, node: dict) -> int:
         return len(node) if isinstance(node, Counter) else sum(map(self._size, node.values()))
 
-    def _run(self, node: dict, word: int, above: int, depth: int) -> list[np.ndarray]:
+    def _collect(self, runs: list, node: dict, word: int, above: int, depth: int) -> None:
         if isinstance(node, Counter):
-            rests = np.fromiter(node.keys(), np.int64, len(node)) | above
-            return [np.vstack([np.full(len(node), word), rests, np.fromiter(node.values(), np.int64, len(node))])]
-        return [run for child, below in node.items() for run in self._run(below, word, above | child << (BITS * depth), depth - 1)]
+            runs.append((word, above, node))
+        else:
+            for child, below in node.items():
+                self._collect(runs, below, word, above | child << (BITS * depth), depth - 1)
 
 
 def _run_rows(parts: int, codes: np.ndarray, run: np.ndarray) -> pa.RecordBatch:
     """A sorted run cut by the partition of each phrase's first three words, with words as codes."""
     words = np.vstack([run[0], *((run[1] >> (BITS * place)) & ((1 << BITS) - 1) for place in range(LONGEST - 2, -1, -1))])
     words = np.append(codes, 0)[words - 1]
-    part = _mixed(words[:3]).view(np.uint64) % np.uint64(parts)
+    part = _hashes(words[:3]).view(np.uint64) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     rows, edges = np.vstack([words, run[2]])[:, order], np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(edges))
     return pa.record_batch({"part": used.astype(np.int32), "run": pa.array([pack(*rows[:, edges[p]:edges[p + 1]]) for p in used], pa.binary())})
 
 
-def _mixed(words: np.ndarray) -> np.ndarray:
-    mixed = np.zeros(words.shape[1], np.int64)
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of every column."""
+    found = np.zeros(words.shape[1], np.int64)
     for row in words:
-        mixed = (mixed ^ row) * np.int64(-7046029254386353131)
-        mixed ^= mixed >> np.int64(31)
-    return mixed
+        found = mixed(found ^ row)
+    return found
 
 
 def _count_phrases(parts: int, known, complete: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packed runs of phrase counts. Words get codes: their place among the known, from 1, or else their hash."""
-    def coded(lang, words):
-        codes = _codes(lang, words)
+    tries: dict[str, tuple[dict[int, int], PhraseTrie]] = {}
+
+    def sent(lang, keep):
+        numbers, trie = tries[lang]
+        return _run_rows(parts, np.fromiter(numbers, np.int64, len(numbers)), trie.spill(keep))
+
+    for lang, text in _pieces(batches):
+        numbers, trie = tries.setdefault(lang, ({}, PhraseTrie()))
+        codes, word = np.unique(_codes(lang, text), return_inverse=True)
         place = np.searchsorted(known.value, codes)
         codes = np.where(np.append(known.value, 0)[place] == codes, place + 1, 0 if complete else codes)
-        if BREAK in words:
-            codes[words.index(BREAK)] = 0
-        return codes
-
-    tries: dict[str, tuple[Vocabulary, PhraseTrie]] = {}
-    for lang, words in _word_lists(batches):
-        if lang not in tries:
-            tries[lang] = Vocabulary(functools.partial(coded, lang)), PhraseTrie()
-        vocabulary, trie = tries[lang]
-        numbers = vocabulary.numbers(words)
-        trie.add(np.where(vocabulary.values[numbers] != 0, numbers + 1, 0))
-        if len(vocabulary.ids) > WORDS:
-            yield _run_rows(parts, vocabulary.values, trie.spill(0))
+        codes[np.isin(codes, _codes(lang, BREAK))] = 0
+        # The trie takes small numbers; each language has its own.
+        small = [code and numbers.setdefault(code, len(numbers) + 1) for code in codes.tolist()]
+        trie.add(np.array(small, np.int64)[word])
+        if len(numbers) > WORDS:
+            yield sent(lang, 0)
             del tries[lang]
         elif sum(t.size for _, t in tries.values()) > HELD:
-            vocabulary, trie = max(tries.values(), key=lambda t: t[1].size)
-            yield _run_rows(parts, vocabulary.values, trie.spill(trie.size // 2))
-    for vocabulary, trie in tries.values():
-        yield _run_rows(parts, vocabulary.values, trie.spill(0))
+            largest = max(tries, key=lambda name: tries[name][1].size)
+            yield sent(largest, tries[largest][1].size // 2)
+    for lang in tries:
+        yield sent(lang, 0)
 
 
 def _merged(least: int, known, table: pa.Table) -> pa.Table:
     """Counts of the phrases of one partition that reach ``least``, with words as hashes."""
     rows = unpack(table["run"].to_pylist(), LONGEST + 1)
-    key = _mixed(rows[:LONGEST])
+    key = _hashes(rows[:LONGEST])
     order = np.argsort(key, kind="stable")
     new = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
     counts = np.add.reduceat(rows[LONGEST][order], new) if len(new) else np.zeros(0, np.int64)

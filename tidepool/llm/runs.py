@@ -1,38 +1,45 @@
 """Words as numbers, and columns of numbers packed for the way between tasks."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from itertools import count, islice
+import functools
+from collections.abc import Iterable
 
 import numpy as np
 import zstandard
 
+FACTOR = -7046029254386353131
+WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
-class Vocabulary:
-    """Numbers words in order of appearance and keeps one value for each.
 
-    ``values_of`` takes new words and returns as many 64-bit values. The owner starts a new
-    vocabulary when this one has grown too large for a task.
-    """
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """64-bit numbers with every bit spread over all others."""
+    for shift in (30, 27, 31):
+        numbers = (numbers ^ (numbers.view(np.uint64) >> np.uint64(shift)).view(np.int64)) * np.int64(FACTOR)
+    return numbers ^ (numbers.view(np.uint64) >> np.uint64(32)).view(np.int64)
+
 
-    def __init__(self, values_of: Callable[[list[bytes]], np.ndarray]):
-        self.values_of = values_of
-        self.ids: dict[bytes, int] = defaultdict(count().__next__)
-        self.values = np.zeros(0, np.int64)
+BYTES = mixed(np.arange(1, 257))
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
-        new = list(islice(self.ids, len(self.values), None))
-        if new:
-            self.values = np.concatenate([self.values, self.values_of(new)])
-        return found
 
+@functools.lru_cache(2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2**bits`` powers of ``FACTOR`` and of its inverse, modulo 2^64."""
+    inverse = pow(FACTOR, -1, 1 << 64)
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full((1 << bits) - 1, factor, np.uint64))).view(np.int64)
+                 for factor in (FACTOR % (1 << 64), inverse))
 
-def word_hashes(words: Iterable[bytes], prefix: bytes = b"") -> np.ndarray:
-    """The signed XXH64 of each word after ``prefix``."""
-    from xxhash import xxh64_intdigest
 
-    return np.array([xxh64_intdigest(prefix + word) for word in words], np.uint64).view(np.int64)
+def hashed_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``raw`` and the byte at which it starts.
+
+    Words are split at ASCII white space. Each byte of a text weighs by its place, so sums
+    from the start of the text give every word's hash at once.
+    """
+    codes = np.frombuffer(raw, np.uint8)
+    edges = np.flatnonzero(np.diff(WHITE[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers(len(codes).bit_length())
+    sums = np.append(0, np.cumsum(BYTES[codes] * powers[:len(codes)]))
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + ends - starts), starts
 
 
 def pack(*columns: np.ndarray) -> bytes:
