@@ -43,16 +43,16 @@ def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.flatnonzero(np.diff(rows[0], prepend=~rows[0, :1]))
 
 
-def _places(group: int, rows: np.ndarray) -> pa.RecordBatch:
-    """Rows ``group, id, twin, places`` from the columns document, twin and place."""
+def _around(rows: np.ndarray, back: int, ahead: int) -> dict[str, np.ndarray]:
+    """Spans ``id, twin, start, end`` around the places in the columns document, twin and place; those that touch are one."""
     rows = rows[:, np.lexsort(rows[::-1])]
-    new = np.flatnonzero((np.diff(rows[:2], prepend=~rows[:2, :1]) != 0).any(0))
-    places = pa.ListArray.from_arrays(np.append(new, rows.shape[1]).astype(np.int32), rows[2].astype(np.int32))
-    return pa.record_batch({"part": np.full(len(new), group, np.int32), "id": rows[0, new], "twin": rows[1, new],
-                            "places": places, "packed": pa.nulls(len(new), pa.binary())})
+    apart = (np.diff(rows[:2]) != 0).any(0) | (np.diff(rows[2]) > back + ahead)
+    first = np.append(True, apart)[:rows.shape[1]]
+    last = np.append(apart, True)[:rows.shape[1]]
+    return {"id": rows[0, first], "twin": rows[1, first], "start": np.maximum(rows[2, first] - back, 0), "end": rows[2, last] + ahead}
 
 
-def _sent(parts: int, first_too: bool, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sent(parts: int, first_too: bool, back: int, ahead: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
     """What a task knows of its windows by itself, and what it has to ask.
 
     Where documents of one task share a hash, one of them speaks for all, so a hash that a
@@ -65,7 +65,9 @@ def _sent(parts: int, first_too: bool, rows: np.ndarray) -> Iterator[pa.RecordBa
     shared = np.repeat(smallest < largest, sizes)
     known = shared if first_too else later
     if known.any():
-        yield _places(-1, rows[1:4, known])
+        spans = _around(rows[1:4, known], back, ahead)
+        size = len(spans["id"])
+        yield pa.record_batch({"part": np.full(size, -1, np.int32), **spans, "packed": pa.nulls(size, pa.binary())})
     asked = ~later
     if first_too:
         speaker = np.zeros(rows.shape[1], bool)
@@ -74,8 +76,7 @@ def _sent(parts: int, first_too: bool, rows: np.ndarray) -> Iterator[pa.RecordBa
     rows = np.vstack([rows[:, asked], shared[asked]])
     edges = np.searchsorted(((rows[0] >> 32) + (1 << 31)) * parts >> 32, np.arange(parts + 1))
     used = np.flatnonzero(np.diff(edges))
-    yield pa.record_batch({"part": used.astype(np.int32), "id": pa.nulls(len(used), pa.int64()), "twin": pa.nulls(len(used), pa.int64()),
-                           "places": pa.nulls(len(used), pa.list_(pa.int32())),
+    yield pa.record_batch({"part": used.astype(np.int32), **{name: pa.nulls(len(used), pa.int64()) for name in ("id", "twin", "start", "end")},
                            "packed": pa.array([pack(*rows[:, edges[p]:edges[p + 1]]) for p in used], pa.binary())})
 
 
@@ -94,7 +95,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield rows
 
 
-def _hashed(parts: int, length: int, spans: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(parts: int, length: int, spans: bool, back: int, ahead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of every document's windows, in packed runs for their groups.
 
     Without ``spans`` these are short anchors at the places of the cover; with them, whole
@@ -120,48 +121,50 @@ def _hashed(parts: int, length: int, spans: bool, batches: Iterator[pa.RecordBat
         held.append(np.vstack([hashes[at], keys[document[at]], twins[document[at]], place[at]]))
         number += len(at)
         if number >= SORTED:
-            yield from _sent(parts, not spans, np.concatenate(held, axis=1))
+            yield from _sent(parts, not spans, back, ahead, np.concatenate(held, axis=1))
             held, number = [], 0
     if number:
-        yield from _sent(parts, not spans, np.concatenate(held, axis=1))
+        yield from _sent(parts, not spans, back, ahead, np.concatenate(held, axis=1))
 
 
-def _met(first_too: bool, table: pa.Table) -> pa.Table:
-    """Places whose window a smaller document holds; with ``first_too``, those that any other document holds."""
+def _met(first_too: bool, back: int, ahead: int, table: pa.Table) -> pa.Table:
+    """Spans around windows that a smaller document holds; with ``first_too``, around those that any other holds."""
     if table["packed"].null_count:
-        return table.drop_columns(["packed", "part"])
+        return table.select(["id", "twin", "start", "end"])
     rows, new = _grouped(unpack(table["packed"].to_pylist(), 5))
     sizes = np.diff(np.append(new, rows.shape[1]))
     smallest, largest = rows[1, new], rows[1, new + sizes - 1]
     found = rows[1] > np.repeat(smallest, sizes)
     if first_too:
         found = np.repeat((smallest < largest) | (np.maximum.reduceat(rows[4], new) > 0), sizes)
-    return pa.Table.from_batches([_places(0, rows[1:4, found])]).drop_columns(["packed", "part"])
+    return pa.table(_around(rows[1:4, found], back, ahead))
 
 
-def _merged(back: int, ahead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places widened by ``back`` and ``ahead`` and joined to spans."""
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans in order; those that touch are one."""
     for batch in batches:
         starts, ends = [], []
-        for places in batch["places"]:
-            at = np.unique(places.values.to_numpy())
-            gap = np.flatnonzero(np.diff(at) > back + ahead)
-            starts.append(np.maximum(at[np.r_[0, gap + 1]] - back, 0))
-            ends.append(at[np.r_[gap, len(at) - 1]] + ahead)
-        lists = {name: pa.array(values, pa.list_(pa.int32())) for name, values in (("starts", starts), ("ends", ends))}
+        for spans in batch["spans"]:
+            start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+            order = np.argsort(start)
+            start, end = start[order], np.maximum.accumulate(end[order])
+            gap = start[1:] > end[:-1]
+            starts.append(start[np.append(True, gap)])
+            ends.append(end[np.append(gap, True)])
+        lists = {name: pa.array(values, pa.list_(pa.int64())) for name, values in (("starts", starts), ("ends", ends))}
         yield pa.record_batch({"id": batch["id"], "twin": batch["twin"], **lists})
 
 
 def _spans(docs: DataFrame, parts: int, length: int, whole: bool) -> DataFrame:
     """Spans of each document from windows that meet the same window of another (see ``_hashed``)."""
-    places = "id long, twin long, places array<int>"
     back, ahead = (0, length) if whole else (PERIOD - 1, 1)
-    found = (docs.mapInArrow(functools.partial(_hashed, parts, length, whole), f"part int, {places}, packed binary"))
+    spans = "id long, twin long, start long, end long"
+    found = docs.mapInArrow(functools.partial(_hashed, parts, length, whole, back, ahead), f"part int, {spans}, packed binary")
     # What tasks know by themselves goes past the groups.
-    return stored(found.groupBy("part", F.when(F.col("part") < 0, F.pmod(F.xxhash64("id"), F.lit(parts)))).applyInArrow(lambda group: _met(not whole, group), places)
-                   .groupBy("id", "twin").agg(F.flatten(F.collect_list("places")).alias("places"))
-                   .mapInArrow(functools.partial(_merged, back, ahead), "id long, twin long, starts array<int>, ends array<int>"),
-                   "passages")
+    past = F.when(F.col("part") < 0, F.pmod(F.xxhash64("id"), F.lit(parts)))
+    return stored(found.groupBy("part", past).applyInArrow(lambda group: _met(not whole, back, ahead, group), spans)
+                  .groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                  .mapInArrow(_united, "id long, twin long, starts array<long>, ends array<long>"), "passages")
 
 
 def _cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
