@@ -3,9 +3,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidepool.sinks.commits import committed
 from tidepool.sources.topics import ENVELOPE_SCHEMA
 from tidepool.streaming import topics as st
-from tidepool.streaming.sources import file_stream, stage_topic_replay
+from tidepool.streaming.sources import file_stream, stage_line_replay, stage_topic_replay
 
 T = dt.datetime(2026, 3, 2, 12, 0)
 
@@ -23,10 +24,33 @@ def test_capped_drain_resumes_without_repeats(spark, tmp_path):
     first = st.drain_strings(file_stream(spark, folder), out, ckpt).count()
     again = st.drain_strings(file_stream(spark, folder), out, ckpt).count()
     assert first == again == 40
-    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
     assert len(files) >= 8
 
 
+def test_stream_goes_on_with_new_records(spark, tmp_path):
+    records, folder = archive(spark), str(tmp_path / "replay")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    seen = []
+    for upto in (10, 10, 15, 20):
+        stage_topic_replay(records.where(F.col("offset") < upto), folder, records_per_file=4)
+        ranges = st.records_with_ranges(file_stream(spark, folder), out, ckpt)
+        seen.append(ranges.agg(F.sum(F.col("until_offset") - F.col("from_offset"))).first()[0])
+    assert seen == [20, 20, 30, 40]
+    rows = spark.read.parquet(out + "/records")
+    assert rows.count() == rows.select("partition", "offset").distinct().count() == 40
+
+
+def test_new_partition_and_lines_of_a_growing_log(spark, tmp_path):
+    lines = spark.createDataFrame([(log, i, f"{log}{i}") for log in "ab" for i in range(1, 6)], "log_path string, line_no long, value string")
+    folder = str(tmp_path / "lines")
+    stage_line_replay(lines.where("log_path = 'a' and line_no < 4"), folder)
+    stage_line_replay(lines, folder)
+    stage_line_replay(lines, folder)
+    assert sorted(map(tuple, spark.read.parquet(folder + "/slice-*").collect())) == sorted(map(tuple, lines.collect()))
+    assert committed(spark, folder) == ["slice-000000", "slice-000001"]
+
+
 def test_offset_ranges_cover_offsets_without_overlap(spark, tmp_path):
     folder = stage_topic_replay(archive(spark), str(tmp_path / "replay"), records_per_file=5)
     ranges = st.records_with_ranges(file_stream(spark, folder), str(tmp_path / "out"), str(tmp_path / "ckpt"))

@@ -15,6 +15,7 @@ from tidepool.operators.sessions import visitor_sessions
 from tidepool.plans import jobmetrics as jm_plans
 from tidepool.plans.payloads import REQUEST_SUBJECT, REQUEST_TOPIC, decoded_rows, quarantined
 from tidepool.session import scratch_path
+from tidepool.sinks.commits import exists
 from tidepool.sources.eventlogs import read_event_lines
 from tidepool.sources.tables import read_table, table_path
 from tidepool.sources.topics import read_archive
@@ -189,7 +190,7 @@ def rate_query_group_demo_job(spark, base_dir: str, workdir: str | None = None,
                     .trigger(processingTime="1 second").start())
         return start
 
-    report = run_group([(f"topic_tally_{i}", starter(i), d) for i, d in enumerate(deadlines)])
+    report = run_group(spark, [(f"topic_tally_{i}", starter(i), d) for i, d in enumerate(deadlines)])
     return spark.createDataFrame(report, "name string, query_id string, run_id string, deadline_s double, "
                                          "batches int, input_rows long, active boolean, failed boolean, "
                                          "error string")
@@ -216,3 +217,51 @@ def topic_compacted_table_job(spark, base_dir: str, workdir: str | None = None)
     w = _workdir(spark, "compacted", workdir)
     s = topic_stream(spark, base_dir, w, REPLAY_BATCH)
     return st.compact_stream(s, os.path.join(w, "table"), os.path.join(w, "checkpoint"))
+
+
+def relay_requests(archive: DataFrame, schemas: DataFrame, workdir: str, run: int,
+                   records_per_batch: int = REPLAY_BATCH) -> DataFrame:
+    """Relay the new records of a growing request-log archive under the latest schema.
+
+    Call it again with the same ``workdir`` whenever the archive has grown. Returns the
+    messages of all runs: ``run, topic, key, value, reason, source_partition, source_offset``.
+    """
+    spark = archive.sparkSession
+    schema_id, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
+    folder = stage_topic_replay(archive.where(F.col("topic") == REQUEST_TOPIC), os.path.join(workdir, "replay"), records_per_batch)
+    return st.relay(file_stream(spark, folder), pl.framed_decoder(spark, pl.registry(schemas), latest),
+                    pl.framed_encoder(spark, schema_id, latest), os.path.join(workdir, "out"), os.path.join(workdir, "checkpoint"),
+                    f"{REQUEST_TOPIC}-latest", f"{REQUEST_TOPIC}-dead", run)
+
+
+def topic_stream_group_job(spark, base_dir: str, workdir: str | None = None, deadline_s: float = 3600.0) -> DataFrame:
+    """One streaming query per topic, side by side; a bad request-log message fails only its own.
+
+    Returns ``topic, state, records, error``: how each query ended and, unless it failed,
+    how many records it read by its deadline."""
+    w = _workdir(spark, "topic_group", workdir)
+    schemas = read_table(spark, base_dir, "schema_versions")
+    _, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
+    decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
+    topics = sorted(row.topic for row in read_archive(spark, table_path(base_dir, "topic_messages")).select("topic").distinct().collect())
+
+    def starter(topic: str):
+        def per_batch(batch: DataFrame, batch_id: int) -> None:
+            if topic == REQUEST_TOPIC:
+                reason = F.col("_d.reason")
+                message = F.concat(F.lit("offset "), "offset", F.lit(" of partition "), "partition", F.lit(": "), reason)
+                batch = batch.withColumn("_d", decoder(F.col("value"))).where(reason.isNull() | F.raise_error(message).isNotNull())
+            batch.agg(F.count("*").alias("records")).write.mode("overwrite").parquet(batch_folder(os.path.join(w, topic, "counts"), batch_id))
+
+        def start():
+            s = topic_stream(spark, base_dir, os.path.join(w, topic), REPLAY_BATCH, [topic])
+            return (s.writeStream.queryName(topic).foreachBatch(per_batch).trigger(availableNow=True)
+                    .option("checkpointLocation", os.path.join(w, topic, "checkpoint")).start())
+        return start
+
+    rows = []
+    for end in run_group(spark, [(topic, starter(topic), deadline_s) for topic in topics]):
+        counts = None if end["failed"] else os.path.join(w, end["name"], "counts")
+        read = spark.read.parquet(counts).agg(F.sum("records")).first()[0] if counts and exists(spark, counts) else 0
+        rows.append((end["name"], "failed" if end["failed"] else "finished", None if end["failed"] else read, end["error"]))
+    return spark.createDataFrame(rows, "topic string, state string, records long, error string")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sources.files import read_text_lines
 from tidepool.sources.tables import read_table
 
 ROLLED_LOG = r"(^|/)eventlog_v2_([^/]+)/events_([0-9]+)_[^/]*$"
@@ -166,14 +167,5 @@ def read_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read event-log files (plain JSON lines) into (log_path, line_no, value).
-
-    Line numbers follow the file: rows are ordered by the start of the file block
-    they were read from, then by their order inside the block.
-    """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("log_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"), "value")
-    w = Window.partitionBy("log_path").orderBy("_block", "_seq")
-    return raw.select("log_path", F.row_number().over(w).cast("long").alias("line_no"), "value")
+    """Event-log files (plain JSON lines) as (log_path, line_no, value)."""
+    return read_text_lines(spark, path, "log_path")

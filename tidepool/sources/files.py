@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``: (file_name, line_no, value).
-
-    Line numbers follow each file: rows are ordered by the start of the file block
-    they were read from, then by their order inside the block."""
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
+def read_text_lines(spark: SparkSession, path: str, name: str = "file_name") -> DataFrame:
+    """One row per line of the text files under ``path``: (``name``, line_no, value).
+
+    A line ends at a line feed, a carriage return or both. Files are read in blocks, many
+    tasks to a large file. The lines of each block are counted first; the counts of the
+    blocks before it are where a block's own lines start. Only those counts are sorted, one
+    row for each block.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias(name), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"), "value")
-    w = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return raw.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), "value")
+    before = Window.partitionBy(name).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # A block is read by one task, in order, so its lines have successive numbers there.
+    blocks = (lines.groupBy(name, "_block").agg(F.min("_seq").alias("_first"), F.count("*").alias("_lines"))
+              .select(name, "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")))
+    return lines.join(blocks, [name, "_block"]).select(
+        name, (F.col("_before") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "value")
 
 
 def pairs_table(spark: SparkSession, pairs: Iterable[tuple[str | None, str | None]]) -> DataFrame:

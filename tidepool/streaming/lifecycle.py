@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ class LifecycleRecorder(StreamingQueryListener):
 
     def __init__(self):
         self.rows: list[dict] = []
-        self._terminated = threading.Event()
 
     def onQueryStarted(self, event):
         self.rows.append({"event": "started", "query_id": str(event.id), "run_id": str(event.runId),
@@ -37,12 +35,16 @@ class LifecycleRecorder(StreamingQueryListener):
         self.rows.append({"event": "terminated", "query_id": str(event.id), "run_id": str(event.runId),
                           "name": None, "batch_id": None, "num_input_rows": None,
                           "at": None, "error": event.exception})
-        self._terminated.set()
 
-    def wait_for_termination(self, timeout_s: float = 30.0) -> None:
+    def wait_for_termination(self, timeout_s: float = 600.0) -> None:
+        """Wait until every query that started has also reported its end. Events come after
+        the queries themselves have ended; a report without them would be short."""
         deadline = time.time() + timeout_s
-        while not self._terminated.is_set() and time.time() < deadline:
-            self._terminated.wait(0.1)
+        ended = lambda kind: {row["run_id"] for row in self.rows if row["event"] == kind}
+        while not ended("started") or ended("started") - ended("terminated"):
+            if time.time() > deadline:
+                raise TimeoutError("a streaming query has not reported its end")
+            time.sleep(0.05)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.rows), EVENT_SCHEMA)

@@ -7,9 +7,12 @@ import threading
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.streaming.lifecycle import LifecycleRecorder
+
 
 def drain(writer, checkpoint: str, name: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now (in capped micro-batches) and stop.
@@ -40,28 +43,43 @@ def stop_between_batches(q: StreamingQuery, poll_s: float = 0.05, limit_s: float
     q.stop()
 
 
-def run_group(starters: Sequence[tuple[str, Callable[[], StreamingQuery], float]],
-              poll_s: float = 0.5) -> list[dict]:
-    """Start several queries together, stop each at its own deadline (seconds after
-    start), wait for all of them, and report how each ended."""
-    started = [(name, start(), deadline) for name, start, deadline in starters]
-    timers = [threading.Timer(deadline, stop_between_batches, args=(q,)) for _, q, deadline in started]
-    for t in timers:
-        t.start()
+def run_group(spark: SparkSession, starters: Sequence[tuple[str, Callable[[], StreamingQuery], float]]) -> list[dict]:
+    """Run several queries side by side and report how each ended.
+
+    Each is stopped at its own deadline (seconds after start) if it still runs then. One
+    that fails, or does not start, leaves the others running. Returns when none is active.
+    """
+    recorder = LifecycleRecorder()
+    spark.streams.addListener(recorder)
+    started, timers, report = [], [], []
     try:
-        for _, q, _ in started:
-            q.awaitTermination()
+        for name, start, deadline in starters:
+            try:
+                query = start()
+            except Exception as exc:  # the others run on; the report says why this one did not
+                report.append({"name": name, "query_id": None, "run_id": None, "deadline_s": float(deadline),
+                               "batches": 0, "input_rows": 0, "active": False, "failed": True, "error": str(exc)})
+                continue
+            started.append((name, query, deadline))
+            timers.append(threading.Timer(deadline, stop_between_batches, args=(query,)))
+            timers[-1].start()
+        for _, query, _ in started:
+            try:
+                query.awaitTermination()
+            except StreamingQueryException:
+                pass  # in the report
+        if started:
+            recorder.wait_for_termination()
     finally:
-        for t in timers:
-            t.cancel()
-    report = []
-    for name, q, deadline in started:
-        progress = q.recentProgress
-        exc = q.exception()
-        report.append({
-            "name": name, "query_id": str(q.id), "run_id": str(q.runId), "deadline_s": float(deadline),
-            "batches": len(progress), "input_rows": int(sum(p.numInputRows for p in progress)),
-            "active": q.isActive, "failed": exc is not None, "error": str(exc) if exc else None})
+        for timer in timers:
+            timer.cancel()
+        spark.streams.removeListener(recorder)
+    for name, query, deadline in started:
+        rows = [row["num_input_rows"] for row in recorder.rows if row["event"] == "progress" and row["run_id"] == str(query.runId)]
+        exc = query.exception()
+        report.append({"name": name, "query_id": str(query.id), "run_id": str(query.runId), "deadline_s": float(deadline),
+                       "batches": len(rows), "input_rows": sum(rows), "active": query.isActive,
+                       "failed": exc is not None, "error": str(exc) if exc else None})
     return report
 
 
