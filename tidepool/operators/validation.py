@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STAFF_FIELDS = ["eid", "fname", "lname", "sal", "dept"]
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_staff_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -22,7 +22,7 @@ def parse_staff_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trailing empty fields are removed, else 'bad_number' when the id or salary does
     not parse. Everything is built-in column expressions, evaluated in one pass.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col(line_col), r",+\z", ""), ",", -1)
     f = F.col("_f")
     eid_txt, sal_txt = F.get(f, 0), F.get(f, 3)
     return (lines.withColumn("_f", fields)

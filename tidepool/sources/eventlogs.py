@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.jsontext import is_one_object, sealed_object
 from tidepool.sources.files import read_text_lines
 from tidepool.sources.tables import read_table
 
@@ -71,14 +72,9 @@ def _checked(lines: DataFrame) -> DataFrame:
 
     Built as two projections (rather than a chain of ``withColumn``) to keep the
     plan small for the many jobs that start from it."""
-    v = F.try_parse_json(F.col("value"))
-    parsed = lines.select("*", v.alias("_v"))
-    vv = F.col("_v")
-    # The parser ignores text after the first complete value, so the line itself must
-    # also start and end like one object.
-    ok = vv.isNotNull() & F.ltrim(F.col("value")).startswith("{") & F.rtrim(F.col("value")).endswith("}")
-    event_is_text = F.schema_of_variant(F.variant_get(vv, "$.Event", "variant")) == "STRING"
-    event = F.when(ok & event_is_text, F.variant_get(vv, "$.Event", "string"))
+    parsed = lines.select("*", sealed_object(F.col("value"), "Event variant").alias("_v"))
+    ok, name = is_one_object(F.col("_v"), F.col("value")), F.col("_v.v.Event")
+    event = F.when(ok & (F.schema_of_variant(name) == "STRING"), F.variant_get(name, "$", "string"))
     reason = F.when(~ok, F.lit("not_json")).when(event.isNull(), F.lit("no_event"))
     keep = [c for c in lines.columns]
     return parsed.select(*keep, event.alias("event"), reason.alias("reason"),
