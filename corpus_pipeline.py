@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, data_dir)`` and returns documents with the colu
 ``docs``; the last adds each row's position in the training run.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +15,26 @@ from tidepool.llm.mixture import training_order
 from tidepool.llm.simhash import simhash_groups
 from tidepool.llm.texts import table
 from tidepool.llm.toxicity import toxicity_of
-from tidepool.session import scratch_path
+from tidepool.session import scratch_path, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less those whose id is in the one column of ``ids``."""
-    gone = ids.toDF("_gone")
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_at``, each row's place in its Parquet file.
+
+    It tells rows apart whose ids are null or repeated, and is the same at every reading.
+    Documents that are no Parquet table yet are written as one first.
+    """
+    at = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_at")
+    try:
+        return docs.select("*", at)
+    except AnalysisException:
+        return stored(docs, "documents").select("*", at)
+
+
+def _without(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Placed ``docs`` less those at the places in the one column of ``places``."""
+    gone = places.toDF("_gone")
+    return docs.join(gone, F.col("_at") == F.col("_gone"), "left_anti").drop("_at")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +50,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
-    groups = simhash_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    docs = _placed(docs)
+    order = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "_at").alias("order")
+    groups = simhash_groups(docs.select(order, "text"), key="order")
+    return _without(docs, groups.where(F.col("order") != F.col("component_id")).select("order._at"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    return _without(docs, find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id"))
+    docs = _placed(docs)
+    return _without(docs, find_leaks(docs, table(spark, data_dir, "benchmark"), key="_at").select("_at"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
