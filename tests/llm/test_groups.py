@@ -71,3 +71,9 @@ def test_no_usable_vectors(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert [tuple(row) for row in similar_vectors(rows).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]
     assert similar_vectors(rows.limit(0)).count() == 0
+
+
+def test_repeated_ids_keep_one_row_for_each_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None), (3, None)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((row.vec_id, row.n_links, row.component_id) for row in found) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3)]

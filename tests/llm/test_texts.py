@@ -86,3 +86,11 @@ def test_empty_tables(odd_documents):
     none = odd_documents.limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert [count_tokens(none, file).count(), drop_shared_lines(none).count(), simhash_groups(none).count()] == [0, 0, 0]
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    shared = "a line that many documents share"
+    rows = [(1, f"{shared}\nfirst of its own"), (1, f"second of its own\n{shared}\nthird"), (2, shared), (None, f"{shared}\nx"), (9, shared.upper())]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted([
+        ("1", "first of its own"), ("1", "second of its own\nthird"), ("2", ""), ("None", f"{shared}\nx"), ("9", shared.upper())])

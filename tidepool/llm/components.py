@@ -14,7 +14,8 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """
     sides = (links.select("a", "b").union(links.select("b", "a")) if larger
              else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    smallest = sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Cut off from the join, so that the partition of an id with very many links can be split there.
+    smallest = sides.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
     tied = sides.join(smallest, "a")
     if larger:
         tied = tied.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -25,7 +25,11 @@ class LanguageModel:
 
 
 def _words(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    words = _LETTERS.findall(text.lower())
+    if "".join(words).isalpha() or not words:
+        return words
+    # Number signs such as fractions are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.runs import FACTOR, hashed_words, mixed, pack, unpack
-from tidepool.llm.texts import free_name, stored
-from tidepool.session import ship_package
+from tidepool.llm.texts import free_name
+from tidepool.session import ship_package, stored
 
 #: Any two numbers have a common shift, below PERIOD, that brings both into COVER modulo PERIOD.
 PERIOD, COVER = 7, (0, 1, 3)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.runs import hashed_words, mixed, pack, unpack
-from tidepool.llm.texts import stored
-from tidepool.session import ship_package
+from tidepool.session import ship_package, stored
 
 #: Phrases have at most this many words.
 LONGEST = 4

@@ -156,20 +156,19 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, lead: int = 12, til
     numbers = F.transform(vector, lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(numbers, F.lit(0.0), lambda total, x: total + x * x))
     bad = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = (vectors.select(F.col(key).alias("id"), numbers.alias("numbers"), norm.alias("norm"))
-              .where(~bad & (F.size("numbers") > 0) & (F.col("norm") > 0)))
-    every = vectors.select(F.col(key).alias("id"))
+    good = F.coalesce(~bad & (F.size("numbers") > 0) & (F.col("norm") > 0), F.lit(False))
+    measured = vectors.select(F.col(key).alias("id"), numbers.alias("numbers"), norm.alias("norm"))
+    usable = measured.where(good)
+    alone = measured.where(~good).select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
+                                         F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     widths = sorted(row.width for row in usable.select(F.size("numbers").alias("width")).distinct().collect())
     if not widths:
-        return every.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
-                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+        return alone
     unit = usable.select("id", F.transform("numbers", lambda x: x / F.col("norm")).alias("unit"))
     compared = [_compared(unit.where(F.size("unit") == width), width, least, lead, tile) for width in widths]
     rows, distinct, links = (functools.reduce(DataFrame.union, parts) for parts in zip(*compared))
     found = (distinct.join(links.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")
              .join(connected_components(links, "id", "near"), "id", "left")
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
-    return (every.join(rows.join(found, "same").drop("same"), "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"),
-                    F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
+    return rows.join(found, "same").select(F.col("id").alias(key), "n_links", F.col("component").alias("component_id"),
+                                           (F.col("component") == F.col("id")).alias("kept")).union(alone)
