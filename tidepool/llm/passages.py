@@ -43,13 +43,22 @@ def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.flatnonzero(np.diff(rows[0], prepend=~rows[0, :1]))
 
 
-def _around(rows: np.ndarray, back: int, ahead: int) -> dict[str, np.ndarray]:
-    """Spans ``id, twin, start, end`` around the places in the columns document, twin and place; those that touch are one."""
+def _blocks(parts: int, key: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Rows dealt out to ``parts`` groups by a hash and packed: the groups that get any, and their blocks."""
+    group = ((key >> 32) + (1 << 31)) * parts >> 32
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(edges))
+    return used.astype(np.int32), pa.array([pack(*columns[:, order[edges[g]:edges[g + 1]]]) for g in used], pa.binary())
+
+
+def _around(parts: int, back: int, ahead: int, rows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Spans around the places in the columns document, twin and place, packed by groups of documents."""
     rows = rows[:, np.lexsort(rows[::-1])]
     apart = (np.diff(rows[:2]) != 0).any(0) | (np.diff(rows[2]) > back + ahead)
-    first = np.append(True, apart)[:rows.shape[1]]
-    last = np.append(apart, True)[:rows.shape[1]]
-    return {"id": rows[0, first], "twin": rows[1, first], "start": np.maximum(rows[2, first] - back, 0), "end": rows[2, last] + ahead}
+    first, last = np.append(True, apart)[:rows.shape[1]], np.append(apart, True)[:rows.shape[1]]
+    spans = np.vstack([rows[:2, first], np.maximum(rows[2, first] - back, 0), rows[2, last] + ahead])
+    return _blocks(parts, mixed(spans[0]), spans)
 
 
 def _sent(parts: int, first_too: bool, back: int, ahead: int, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -65,19 +74,15 @@ def _sent(parts: int, first_too: bool, back: int, ahead: int, rows: np.ndarray)
     shared = np.repeat(smallest < largest, sizes)
     known = shared if first_too else later
     if known.any():
-        spans = _around(rows[1:4, known], back, ahead)
-        size = len(spans["id"])
-        yield pa.record_batch({"part": np.full(size, -1, np.int32), **spans, "packed": pa.nulls(size, pa.binary())})
+        groups, blocks = _around(parts, back, ahead, rows[1:4, known])
+        yield pa.record_batch({"part": -1 - groups, "packed": blocks})
     asked = ~later
     if first_too:
         speaker = np.zeros(rows.shape[1], bool)
         speaker[new] = True
         asked &= ~shared | speaker
-    rows = np.vstack([rows[:, asked], shared[asked]])
-    edges = np.searchsorted(((rows[0] >> 32) + (1 << 31)) * parts >> 32, np.arange(parts + 1))
-    used = np.flatnonzero(np.diff(edges))
-    yield pa.record_batch({"part": used.astype(np.int32), **{name: pa.nulls(len(used), pa.int64()) for name in ("id", "twin", "start", "end")},
-                           "packed": pa.array([pack(*rows[:, edges[p]:edges[p + 1]]) for p in used], pa.binary())})
+    groups, blocks = _blocks(parts, rows[0, asked], np.vstack([rows, shared])[:, asked])
+    yield pa.record_batch({"part": groups, "packed": blocks})
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -127,44 +132,41 @@ def _hashed(parts: int, length: int, spans: bool, back: int, ahead: int, batches
         yield from _sent(parts, not spans, back, ahead, np.concatenate(held, axis=1))
 
 
-def _met(first_too: bool, back: int, ahead: int, table: pa.Table) -> pa.Table:
+def _met(parts: int, first_too: bool, back: int, ahead: int, table: pa.Table) -> pa.Table:
     """Spans around windows that a smaller document holds; with ``first_too``, around those that any other holds."""
-    if table["packed"].null_count:
-        return table.select(["id", "twin", "start", "end"])
+    part = table["part"][0].as_py()
+    if part < 0:  # a task knew these by itself
+        return pa.table({"part": pa.array([-1 - part] * len(table), pa.int32()), "packed": table["packed"]})
     rows, new = _grouped(unpack(table["packed"].to_pylist(), 5))
     sizes = np.diff(np.append(new, rows.shape[1]))
     smallest, largest = rows[1, new], rows[1, new + sizes - 1]
     found = rows[1] > np.repeat(smallest, sizes)
     if first_too:
         found = np.repeat((smallest < largest) | (np.maximum.reduceat(rows[4], new) > 0), sizes)
-    return pa.table(_around(rows[1:4, found], back, ahead))
+    return pa.table(dict(zip(("part", "packed"), _around(parts, back, ahead, rows[1:4, found]))))
 
 
-def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's spans in order; those that touch are one."""
-    for batch in batches:
-        starts, ends = [], []
-        for spans in batch["spans"]:
-            start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
-            order = np.argsort(start)
-            start, end = start[order], np.maximum.accumulate(end[order])
-            gap = start[1:] > end[:-1]
-            starts.append(start[np.append(True, gap)])
-            ends.append(end[np.append(gap, True)])
-        lists = {name: pa.array(values, pa.list_(pa.int64())) for name, values in (("starts", starts), ("ends", ends))}
-        yield pa.record_batch({"id": batch["id"], "twin": batch["twin"], **lists})
+def _united(table: pa.Table) -> pa.Table:
+    """The spans of each document in order; those that touch are one."""
+    rows = unpack(table["packed"].to_pylist(), 4)
+    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
+    document = np.cumsum(np.append(False, (np.diff(rows[:2]) != 0).any(0)))
+    above = document << 40  # no text has as many words
+    start, end = rows[2] + above, np.maximum.accumulate(rows[3] + above)
+    new = np.append(True, start[1:] > end[:-1])
+    first = np.flatnonzero(np.diff(document[new], prepend=-1))
+    lists = lambda values: pa.ListArray.from_arrays(np.append(first, len(values)).astype(np.int32), values)
+    return pa.table({"id": rows[0, new][first], "twin": rows[1, new][first], "starts": lists(rows[2, new]),
+                     "ends": lists((end - above)[np.append(new[1:], True)])})
 
 
 def _spans(docs: DataFrame, parts: int, length: int, whole: bool) -> DataFrame:
     """Spans of each document from windows that meet the same window of another (see ``_hashed``)."""
     back, ahead = (0, length) if whole else (PERIOD - 1, 1)
-    spans = "id long, twin long, start long, end long"
-    found = docs.mapInArrow(functools.partial(_hashed, parts, length, whole, back, ahead), f"part int, {spans}, packed binary")
-    # What tasks know by themselves goes past the groups.
-    past = F.when(F.col("part") < 0, F.pmod(F.xxhash64("id"), F.lit(parts)))
-    return stored(found.groupBy("part", past).applyInArrow(lambda group: _met(not whole, back, ahead, group), spans)
-                  .groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-                  .mapInArrow(_united, "id long, twin long, starts array<long>, ends array<long>"), "passages")
+    found = docs.mapInArrow(functools.partial(_hashed, parts, length, whole, back, ahead), "part int, packed binary")
+    return stored(found.groupBy("part").applyInArrow(lambda group: _met(parts, not whole, back, ahead, group), "part int, packed binary")
+                  .groupBy("part").applyInArrow(lambda group: _united(group), "id long, twin long, starts array<long>, ends array<long>"),
+                  "passages")
 
 
 def _cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
