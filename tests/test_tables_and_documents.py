@@ -4,18 +4,35 @@ import os
 from eventlog_fixture import lines_df
 
 from tidepool.plans.jobmetrics import app_documents, fan_out_documents
-from tidepool.sinks.tables import current, merge_latest
+from tidepool.sinks.tables import KeyedTable
 
 
 def test_keyed_table_keeps_newest(spark, tmp_path):
-    path = str(tmp_path / "t")
-    new = spark.createDataFrame([("a", 5, "new"), ("b", 1, "b1")], "k string, pos long, v string")
-    old = spark.createDataFrame([("a", 2, "old"), ("c", 1, "c1")], "k string, pos long, v string")
-    merge_latest(spark, path, new, ["k"], "pos")
-    merge_latest(spark, path, old, ["k"], "pos")
-    again = merge_latest(spark, path, new, ["k"], "pos")
-    assert sorted(map(tuple, again.collect())) == [("a", 5, "new"), ("b", 1, "b1"), ("c", 1, "c1")]
-    assert sorted(map(tuple, current(spark, path).collect())) == sorted(map(tuple, again.collect()))
+    table = KeyedTable(spark, str(tmp_path / "t"), "k string, pos long, v string", ["k"], "pos")
+    assert table.rows().collect() == []
+    new = spark.createDataFrame([("a", 5, "new"), ("b", 1, "b1")], table.schema)
+    old = spark.createDataFrame([("a", 2, "old"), ("c", 1, "c1"), (None, 1, "no key")], table.schema)
+    for rows in (new, old, new.limit(0), new):
+        table.merge(rows)
+    assert {tuple(row) for row in table.rows().collect()} == {("a", 5, "new"), ("b", 1, "b1"), ("c", 1, "c1"), (None, 1, "no key")}
+
+
+def test_keyed_table_rewrites_only_full_buckets(spark, tmp_path):
+    path = tmp_path / "t"
+    table = KeyedTable(spark, str(path), "k int, pos long", ["k"], "pos", buckets=4, pieces=2)
+    table.merge(spark.range(100).selectExpr("int(id) k", "0L pos"))
+    first = {folder.parent.name for folder in path.glob("merge-*/bucket=*/whole=false")}
+    assert len(first) == 4
+    for pos in range(1, 7):
+        table.merge(spark.createDataFrame([(7, pos)], table.schema))
+    rewritten = {folder.parent.name for folder in path.glob("merge-*/bucket=*/whole=true")}
+    assert len(rewritten) == 1
+    # What the first rewrite replaced is gone by now; the other buckets have their first files.
+    assert {folder.parent.name for folder in path.glob("merge-000000001-4/bucket=*/whole=false")} == first - rewritten
+    # Opened again, the table keeps its number of buckets and goes on.
+    again = KeyedTable(spark, str(path), table.schema, ["k"], "pos", buckets=9)
+    again.merge(spark.createDataFrame([(7, 3), (8, 9)], table.schema))
+    assert {tuple(row) for row in again.rows().collect()} == {(k, {7: 6, 8: 9}.get(k, 0)) for k in range(100)}
 
 
 def test_documents_drop_secret_settings_and_keep_nulls(spark):

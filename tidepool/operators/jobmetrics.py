@@ -448,7 +448,8 @@ def _identity(lines: DataFrame) -> DataFrame:
         "app_id", "app_name", "start_ms", "start_pos", "user", *settings_columns(F.col("props")))
 
 
-def _common(extra: dict[str, Column]) -> list[Column]:
+def record_columns(extra: dict[str, Column]) -> list[Column]:
+    """The fields of an application record: identity and settings from the row, the others as given."""
     start_txt = format_millis(F.col("start_ms"))
     base = {"app_id": F.col("app_id"), "app_name": F.col("app_name"),
             "app_start_time": start_txt, "spark_user_name": F.col("user")}
@@ -462,7 +463,7 @@ def _common(extra: dict[str, Column]) -> list[Column]:
 def app_start_record(lines: DataFrame) -> DataFrame:
     """The record published when an application starts: identity, settings, zeros."""
     zero = F.lit(0)
-    return _identity(lines).select(*_common({
+    return _identity(lines).select(*record_columns({
         "app_end_time": format_millis(F.col("start_ms")), "app_duration": zero, "cpu_time": zero,
         "run_time": zero, "memory_usage": zero, "app_status": F.lit("Running"),
         "app_result": F.lit(""), "failure_reason": F.lit(""), "record_count": F.lit("0"),
@@ -517,7 +518,7 @@ def app_progress(lines: DataFrame) -> DataFrame:
     sums = sums_at_markers(_contributions(lines), markers, ["app_id"], "pos", PROGRESS_MEASURES)
     rec = sums.join(ident, "app_id")
     zero = F.lit(0)
-    out = rec.select(*_common({
+    out = rec.select(*record_columns({
         "app_end_time": format_millis(F.col("start_ms")),
         "app_duration": int_div(F.col("complete_ms") - F.col("start_ms"), 1000),
         "cpu_time": int_div(F.col("cpu_ms"), 1000), "run_time": int_div(F.col("run_ms"), 1000),
@@ -544,7 +545,7 @@ def app_final_record(lines: DataFrame) -> DataFrame:
            .join(app_distinct_counts(lines), "app_id", "left")
            .join(app_io(lines).drop("shuffle_records_written"), "app_id", "left"))
     zero = F.lit(0)
-    return rec.select(*_common({
+    return rec.select(*record_columns({
         "app_end_time": format_millis(F.col("end_ms")),
         "app_duration": int_div(F.col("end_ms") - F.col("start_ms"), 1000),
         "cpu_time": F.coalesce(F.col("cpu_time"), zero),

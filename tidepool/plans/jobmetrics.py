@@ -11,7 +11,7 @@ from tidepool.operators import capacity
 from tidepool.operators import jobmetrics as jm
 from tidepool.operators import payloads as pl
 from tidepool.session import run_folder, scratch_path
-from tidepool.sinks.tables import merge_latest
+from tidepool.sinks.tables import KeyedTable
 from tidepool.sinks.topics import publish
 from tidepool.sources import eventlogs as el
 from tidepool.sources.tables import read_table
@@ -346,16 +346,12 @@ def app_status_upsert(lines: DataFrame, table_path: str) -> DataFrame:
     start records, then progress records, then final records. Ordering by (kind, log
     position) means an older record never replaces a newer one, and merging the same
     logs again leaves the table as it is."""
-    spark = lines.sparkSession
     kind = F.when(F.col("app_status") == "Complete", 2).when(F.col("app_result") == "InProgress", 1).otherwise(0)
-
-    def ordered(df):
-        return df.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
-
-    merge_latest(spark, table_path, ordered(jm.app_start_record(lines)), ["app_id"], "_order")
-    merge_latest(spark, table_path, ordered(jm.app_progress(lines).drop("job_id")), ["app_id"], "_order")
-    out = merge_latest(spark, table_path, ordered(jm.app_final_record(lines)), ["app_id"], "_order")
-    return out.select(*RECORD_NAMES)
+    fields = ", ".join(f"{name} {type_}" for name, type_ in jm.RECORD_COLUMNS)
+    table = KeyedTable(lines.sparkSession, table_path, f"{fields}, place struct<kind: int, at: bigint>", ["app_id"], "place")
+    for records in (jm.app_start_record(lines), jm.app_progress(lines), jm.app_final_record(lines)):
+        table.merge(records.select(*RECORD_NAMES, F.struct(kind.alias("kind"), F.col("record_pos").alias("at")).alias("place")))
+    return table.rows().select(*RECORD_NAMES)
 
 
 def app_status_upsert_job(spark, base_dir: str, table_path: str | None = None) -> DataFrame:

@@ -8,48 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators import jobmetrics as jm
-from tidepool.sinks.tables import merge_latest
-from tidepool.sources.eventlogs import app_id_of, materialize
-from tidepool.streaming.run import batch_folder, drain
+from tidepool.sinks.tables import KeyedTable
+from tidepool.streaming.appstate import live_records
+from tidepool.streaming.run import drain
 
 RECORD_NAMES = [c for c, _ in jm.RECORD_COLUMNS]
 
 
 def status_stream(stream: DataFrame, out: str, checkpoint: str, on_final=None) -> DataFrame:
-    """For every micro-batch of log lines: land the lines, recompute the current
-    record of each application the batch touched from all of its landed lines, and
-    merge those records into the keyed status table. ``on_final(records)`` receives
-    the records of touched applications that have ended (to publish them).
-
-    Because a touched application is recomputed from everything landed so far, the
-    order in which files arrive does not change the final table. Landed lines are
-    partitioned by application, so a batch reads only the history of the
-    applications it touched."""
-    spark = stream.sparkSession
-    landed_root = os.path.join(out, "lines")
-    table = os.path.join(out, "status")
-    kind = F.when(F.col("app_status") == "Complete", 2).when(F.col("app_result") == "InProgress", 1).otherwise(0)
+    """Merge the current record of each application that a micro-batch has lines of into
+    the keyed status table. ``on_final(records, batch_id)`` receives those of applications
+    that have ended (to publish them).
+
+    Totals are kept as streaming state (see ``live_records``), so a batch costs what it
+    brings, and the order in which files arrive does not change the final table."""
+    fields = ", ".join(f"{name} {type_}" for name, type_ in jm.RECORD_COLUMNS)
+    table = KeyedTable(stream.sparkSession, os.path.join(out, "status"), f"{fields}, batch bigint", ["app_id"], "batch")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("app_id", app_id_of(F.col("log_path")))
-        tagged.write.mode("overwrite").partitionBy("app_id").parquet(batch_folder(landed_root, batch_id))
-        # Applications in one micro-batch are few (bounded by the files per trigger).
-        touched = [r.app_id for r in tagged.select("app_id").distinct().collect()]
-        if not touched:
-            return
-        landed = spark.read.parquet(landed_root).where(F.col("app_id").isin(touched))
-        mine = landed.select("log_path", "line_no", "value")
-        # One row per touched application: kept for the merge and the publish step.
-        recs = jm.current_records(materialize(mine)).persist()
+        # One row per touched application, kept for the merge and the publish step.
+        records = batch.persist()
         try:
-            ordered = recs.select(*RECORD_NAMES, F.struct(kind.alias("k"), F.col("record_pos")).alias("_order"))
-            merge_latest(spark, table, ordered, ["app_id"], "_order")
+            table.merge(records.withColumn("batch", F.lit(batch_id).cast("long")))
             if on_final is not None:
-                on_final(recs.where(F.col("app_status") == "Complete").select(*RECORD_NAMES), batch_id)
+                on_final(records.where(F.col("app_status") == "Complete"), batch_id)
         finally:
-            recs.unpersist()
+            records.unpersist()
 
-    drain(stream.writeStream.foreachBatch(per_batch), checkpoint)
-    from tidepool.sinks.tables import current
-    cur = current(spark, table)
-    return cur.select(*RECORD_NAMES)
+    drain(live_records(stream).writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
+    return table.rows().select(*RECORD_NAMES)
