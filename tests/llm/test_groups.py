@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Row
 
 from tidepool.llm import vectors as vectors_module
 from tidepool.llm.components import connected_components
@@ -46,6 +47,20 @@ def test_similar_vectors_equal_all_pairs(spark, tile):
         i: (sum(i in link for link in links), group[i], group[i] == i) for i in range(len(rows))}
 
 
+def test_tiles_within_reach_are_paired_once():
+    draw = random.Random(8)
+    for _ in range(50):
+        cuts = sorted(draw.random() for _ in range(24))
+        edges = [Row(slice=2 * i, rows=draw.choice([1, 9, 10, 35]), low=cuts[2 * i], high=cuts[2 * i + 1]) for i in range(12)]
+        near = vectors_module._near_tiles(edges, 10, 0.2)
+        tiles = {start + i: (edge, first, last) for edge, (_, start, parts, first, last) in zip(edges, near) for i in range(parts)}
+        assert len(tiles) == sum(math.ceil(edge.rows / 10) for edge in edges)
+        for a, (one, _, last) in tiles.items():
+            for b, (other, first, _) in tiles.items():
+                if a < b:
+                    assert (b <= last) == (a >= first) == (other.low <= one.high + 0.2)
+
+
 def test_copies_and_ties_stay_in_small_groups(spark, monkeypatch):
     compare = vectors_module._tile_links
 

@@ -3,9 +3,12 @@
 import functools
 import hashlib
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +92,20 @@ def _tile_links(least: float, lead: int, width: int, table: pa.Table) -> pa.Tabl
     return pa.table({"id": ids[linked], "n": number[linked], "near": ids[labels[linked]]})
 
 
+def _near_tiles(edges: list, most: float, reach: float) -> list[tuple[int, int, int, int, int]]:
+    """Slices in order of their ``low`` edge, cut into tiles of at most ``most`` rows or so.
+
+    Returns for each slice its number, its first tile, how many it has, and the first and
+    last of the tiles that lie within ``reach``. Equal leading coordinates share a slice,
+    however many there are, so rows of a large one are dealt out to its tiles by id.
+    """
+    parts = [math.ceil(edge.rows / most) for edge in edges]
+    starts = list(accumulate(parts, initial=0))
+    lows = [edge.low for edge in edges]
+    last = [bisect_right(lows, edge.high + reach) - 1 for edge in edges]
+    return [(edge.slice, starts[i], parts[i], starts[bisect_left(last, i)], starts[last[i] + 1] - 1) for i, edge in enumerate(edges)]
+
+
 def _compared(unit: DataFrame, width: int, least: float, lead: int, tile: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All pairs of the unit vectors ``id, unit`` of one width.
 
@@ -110,21 +127,21 @@ def _compared(unit: DataFrame, width: int, least: float, lead: int, tile: int) -
 
     slices = math.ceil(distinct.count() / tile)
     cuts = distinct.approxQuantile("lead", [i / slices for i in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    place = F.array_position(F.transform(F.array(*map(F.lit, [*cuts, float("inf")])), lambda cut: F.col("lead") < cut), True) - 1
-    sliced = distinct.select("id", "copies", "unit", "lead", F.least(place, F.lit(slices - 1)).cast("int").alias("slice"))
-    # Equal leading coordinates share a slice, however many there are, so large slices are dealt out by id.
-    edges, starts, parts = [], [0] * slices, [1] * slices
-    for row in sliced.groupBy("slice").agg(F.count("*").alias("rows"), F.min("lead").alias("low"), F.max("lead").alias("high")).orderBy("slice").collect():
-        starts[row.slice], parts[row.slice] = len(edges), math.ceil(row.rows / (1.25 * tile))
-        edges += [row] * parts[row.slice]
-    of_slice = lambda values: F.get(F.array(*map(F.lit, values)), F.col("slice"))
-    placed = sliced.withColumn("tile", (of_slice(starts) + F.pmod(F.xxhash64("id"), of_slice(parts))).cast("int"))
-    reach = math.sqrt(2 - 2 * least) + 1e-6
-    near = [(a, b) for a in range(len(edges)) for b in range(a, len(edges)) if edges[b].low - edges[a].high <= reach]
-    pairs = spark.createDataFrame([(a, b, tile_, tile_ == b != a) for a, b in near for tile_ in {a, b}],
-                                  "a int, b int, tile int, side boolean")
-    links = (placed.join(F.broadcast(pairs), "tile").select("a", "b", "side", "id", "copies", "unit").groupBy("a", "b")
-             .applyInArrow(lambda pair: _tile_links(least, lead, width, pair), f"id {id_type}, n long, near {id_type}")
+
+    @F.pandas_udf("int")
+    def slice_of(lead: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, lead, side="right"))
+
+    sliced = distinct.select("id", "copies", "unit", "lead", slice_of("lead").alias("slice"))
+    edges = sliced.groupBy("slice").agg(F.count("*").alias("rows"), F.min("lead").alias("low"), F.max("lead").alias("high")).orderBy("slice").collect()
+    near = spark.createDataFrame(_near_tiles(edges, 1.25 * tile, math.sqrt(2 - 2 * least) + 1e-6),
+                                 "slice int, start int, parts int, first int, last int")
+    # One row for each ``tile`` vectors or so, hence small enough for every task.
+    placed = (sliced.join(F.broadcast(near), "slice").withColumn("tile", F.col("start") + F.pmod(F.xxhash64("id"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence("first", "last"))))
+    links = (placed.select(F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"),
+                           (F.col("other") < F.col("tile")).alias("side"), "id", "copies", "unit").groupBy("a", "b")
+            .applyInArrow(lambda pair: _tile_links(least, lead, width, pair), f"id {id_type}, n long, near {id_type}")
              .checkpoint())
     return turned.select("id", "same"), distinct.select("id", "same", "copies"), links
 
