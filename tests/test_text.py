@@ -33,3 +33,14 @@ def test_tokens_keep_positions_and_unicode_spaces(spark):
     assert got == [(1, "a b"), (2, "c")]
     upper = spark.createDataFrame([("f", 1, "İstanbul ÆRØ")], "file_name string, line_no int, value string")
     assert {r.word for r in word_counts(upper, "narrow").collect()} == {"i̇stanbul", "ærø"}
+
+
+def test_heavy_hitters_hold_their_bounds_among_many_rare_words(spark):
+    # Word i of the frequent ones comes 40 * i times; the rare ones, most of the text, three times each.
+    often = spark.range(1, 41).selectExpr("repeat(concat('often', id, ' '), int(40 * id)) value")
+    rare = spark.range(60000).selectExpr("repeat(concat('rare', id, ' '), 3) value")
+    text = often.union(rare).repartition(7)
+    exact, total = {f"often{i}": 40 * i for i in range(1, 41)}, 40 * 820 + 180000
+    found = {r.word: r.n_est for r in heavy_hitters(text, 0.004).collect()}
+    assert {word for word, n in exact.items() if n >= 0.004 * total} <= found.keys()
+    assert all(exact[word] >= 0.003 * total and 0 <= n - exact[word] <= 0.001 * total for word, n in found.items())

@@ -4,6 +4,7 @@ inside each map task before the shuffle."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -53,11 +54,17 @@ def top_words(lines: DataFrame, k: int = 10, rule: str = "narrow", text_col: str
 
 def heavy_hitters(lines: DataFrame, share: float = 0.00075, rule: str = "narrow",
                   text_col: str = "value") -> DataFrame:
-    """Words whose count is at least ``share`` of all word occurrences, with counts.
+    """Words that make up about ``share`` of all word occurrences or more, with estimated counts.
 
-    Counts are exact (partial aggregation keeps the shuffle to distinct words per
-    task); only the scalar total reaches the driver to fix the threshold.
+    One pass: each task keeps a sketch of its frequent words, and the sketches are merged,
+    so rare words are never shuffled. A count is at most a quarter of the threshold too high
+    and never too low. Hence every word at the threshold is found, and none below three
+    quarters of it. ``share`` must be at least 0.00002.
     """
-    counts = word_counts(lines, rule, text_col)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select("word", F.col("n").alias("n_est"))
+    # A sketch of n entries is off by at most 3.5 / n of all occurrences and is filled to three quarters.
+    tracked = math.ceil(0.75 * 3.5 / (share / 4))
+    most = math.ceil(1 / (0.75 * share))
+    found = words(lines, rule, text_col).agg(
+        F.call_function("approx_top_k", "word", F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= share * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").alias("n_est")))
