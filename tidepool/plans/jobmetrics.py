@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators import capacity
+from tidepool.operators import appusage, capacity
 from tidepool.operators import jobmetrics as jm
 from tidepool.operators import payloads as pl
 from tidepool.session import run_folder, scratch_path
@@ -754,3 +754,19 @@ def cluster_hourly_usage_job(spark, base_dir: str) -> DataFrame:
     attempts = jm.task_ends(events).groupBy("app_id", "task_id").agg(times).select("app_id", "t.launch_ms", "t.finish_ms")
     queues = jm.app_settings(events).select("app_id", "queue_name")
     return capacity.hourly_usage(attempts.join(queues, "app_id", "left").fillna("default_queue", ["queue_name"]))
+
+
+def app_time_breakdown_job(spark, base_dir: str) -> DataFrame:
+    """How long tasks ran, jobs waited and only the driver worked, per application."""
+    return appusage.time_breakdown(_events(spark, base_dir))
+
+
+def app_core_usage_job(spark, base_dir: str) -> DataFrame:
+    """Core time held by executors, used by tasks and lost to failed ones, per application."""
+    kinds = [*el.METRIC_EVENTS, appusage.EXECUTOR_ADDED, appusage.EXECUTOR_REMOVED]
+    return appusage.core_usage(el.materialize(_lines(spark, base_dir), kinds))
+
+
+def app_settings_changes_job(spark, base_dir: str) -> DataFrame:
+    """What each run of an application changed in its settings, without secret-like keys."""
+    return appusage.settings_changes(_events(spark, base_dir), SECRET_WORDS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import payloads as pl
+from tidepool.operators.auctions import bidder_report
 from tidepool.operators.sessions import visitor_sessions
 from tidepool.plans import jobmetrics as jm_plans
 from tidepool.plans.payloads import REQUEST_SUBJECT, REQUEST_TOPIC, decoded_rows, quarantined
@@ -265,3 +266,8 @@ def topic_stream_group_job(spark, base_dir: str, workdir: str | None = None, dea
         read = spark.read.parquet(counts).agg(F.sum("records")).first()[0] if counts and exists(spark, counts) else 0
         rows.append((end["name"], "failed" if end["failed"] else "finished", None if end["failed"] else read, end["error"]))
     return spark.createDataFrame(rows, "topic string, state string, records long, error string")
+
+
+def auction_bidder_report_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
+    """Daily report per bidder over the decoded auctions topic."""
+    return bidder_report(auction_topic_flatten_job(spark, base_dir, workdir))
