@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import cleaning
-from tidepool.operators.ranking import number_rows, rank_within_groups
+from tidepool.operators.ranking import in_order, number_rows, rank_within_groups
 from tidepool.operators.summary import approx_quantiles, group_summary, summary_lines
 from tidepool.operators.validation import parse_staff_lines
 from tidepool.plans.staff import filled_summary, rank_staff
@@ -49,13 +50,32 @@ def test_ranks_with_gaps_and_ties(spark):
     assert numbers == {105: 1, 102: 2, 104: 3, 103: 4, 101: 5, 106: 6}
 
 
-def test_bucketed_numbering_equals_plain_window(spark):
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps the small partitions of a test apart, as those of a large table would be."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_equal_keys_are_numbered_by_many_tasks(spark, many_partitions):
+    rows = spark.range(0, 4000, 1, 4).select(F.lit(7).alias("sal"), "id")
+    largest = in_order(rows, [("sal", True)]).groupBy("_part").count().agg(F.max("count")).first()[0]
+    assert largest < 1000
+    numbers = number_rows(rows, [("sal", True)], "rn").orderBy("id").collect()
+    assert [row.rn for row in numbers] == list(range(1, 4001))
+    assert number_rows(rows.limit(0), [("sal", True)]).count() == 0
+
+
+def test_numbering_equals_plain_window(spark, many_partitions):
     # Many ties on the salary, a null salary and repeated ids across departments.
     rows = [(i % 37, "n", "m", (i % 5) * 100 if i % 11 else None, f"D{i % 3}") for i in range(500)]
     df = staff(spark, rows).withColumn("u", F.monotonically_increasing_id())
     plain = df.withColumn("rn", F.row_number().over(
         Window.orderBy(F.col("sal").desc_nulls_last(), F.col("eid").asc_nulls_last(), "u")))
-    got = number_rows(df, [("sal", True), ("eid", False), ("u", False)], "rn", rows_per_bucket=40)
+    got = number_rows(df, [("sal", True), ("eid", False), ("u", False)], "rn")
     assert sorted((r.u, r.rn) for r in got.collect()) == sorted((r.u, r.rn) for r in plain.collect())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.times import format_millis, int_div
+from tidepool.operators.asof import with_latest
 from tidepool.operators.cumulative import sums_at_markers
 from tidepool.sources import eventlogs as el
 
@@ -175,22 +176,16 @@ def job_ends(lines: DataFrame) -> DataFrame:
 
 
 @memoized
-def owner_candidates(lines: DataFrame) -> DataFrame:
-    """Per (app_id, stage_id): the job starts that list the stage, as a small array of
-    (position, job id). It has one row per stage, so joining it never multiplies rows."""
-    js = job_starts(lines).select("app_id", "job_id", F.col("pos").alias("js_pos"),
-                                  F.explode("stage_ids").alias("stage_id"))
-    return js.groupBy("app_id", "stage_id").agg(
-        F.collect_list(F.struct("js_pos", "job_id")).alias("_cands"))
+def stage_listings(lines: DataFrame) -> DataFrame:
+    """One row for each stage that a job start lists, at the position of that start."""
+    return job_starts(lines).select("app_id", "job_id", "pos", F.explode("stage_ids").alias("stage_id"))
 
 
-def with_owner(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def with_owner(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """Add ``job_id``: the job whose start, last in log order before the row's line,
     lists the row's stage (null when none). A stage shared by a later job passes to
     that job only for events after its start."""
-    joined = rows.join(candidates, ["app_id", "stage_id"], "left")
-    earlier = F.filter(F.coalesce(F.col("_cands"), F.array()), lambda c: c["js_pos"] < F.col("pos"))
-    return joined.withColumn("job_id", F.array_max(earlier)["job_id"]).drop("_cands")
+    return with_latest(rows, listings, ["app_id", "stage_id"], "pos", "job_id")
 
 
 @memoized
@@ -237,7 +232,7 @@ def accumulator_value(accs: Column, name: str) -> Column:
 @memoized
 def stage_attempts(lines: DataFrame) -> DataFrame:
     """Completed stage attempts with owning job and measures (internal columns kept)."""
-    sc = with_owner(stage_completions(lines), owner_candidates(lines))
+    sc = with_owner(stage_completions(lines), stage_listings(lines))
     measures = [accumulator_value(F.col("accs"), f"internal.metrics.{acc}").alias(col)
                 for col, acc in STAGE_MEASURES]
     return sc.select("*", *measures).withColumn(
@@ -273,7 +268,7 @@ def stage_accumulators(lines: DataFrame) -> DataFrame:
 @memoized
 def stage_owner(lines: DataFrame) -> DataFrame:
     """The owning job of each completed stage attempt."""
-    return with_owner(stage_completions(lines), owner_candidates(lines)).select(
+    return with_owner(stage_completions(lines), stage_listings(lines)).select(
         "app_id", "stage_id", "stage_attempt", "job_id")
 
 
@@ -314,7 +309,7 @@ def locality_code(name: Column) -> Column:
 @memoized
 def task_metrics(lines: DataFrame) -> DataFrame:
     """One row per finished task attempt."""
-    t = with_owner(task_ends(lines), owner_candidates(lines))
+    t = with_owner(task_ends(lines), stage_listings(lines))
     ok = ~F.coalesce(F.col("failed"), F.lit(False)) & ~F.coalesce(F.col("killed"), F.lit(False))
     reason = F.col("reason")
     end_class = F.when(reason == "ExceptionFailure", F.col("reason_class"))
