@@ -67,7 +67,7 @@ def test_short_items_and_scripts_without_spaces(spark):
     docs = [(1, "They say: blue\nwhales SING."), (2, "Blue whales never sing; who sings worst at night"), (3, "老师问我们水在一百度时会沸腾吗？我们说会。"),
             (4, "老师问我们水在一百度时不会沸腾吗？我们说会。"), (5, "เมื่อวานปลาว่ายน้ำในทะเลลึก"), (6, "これは猫です。"), (7, "これは犬です。"), (8, "who sings best at night"), (9, "sing")]
     frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {tuple(row) for row in find_leaks(*frames).collect()} == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0), (6, 4, 0), (8, 5, 0)}
+    assert {tuple(row) for row in find_leaks(*frames).collect()} == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0), (6, 4, 0), (2, 5, 1), (8, 5, 0)}
 
 
 def test_stretches_hold_the_whole_passage():
@@ -79,10 +79,23 @@ def test_stretches_hold_the_whole_passage():
         edits = [b"edit"] * edits_allowed(len(item), 0.8)
         passage = item[:1] + edits + item[1 + len(edits):] if i % 2 else item[:-1 - len(edits)] + edits + item[-1:]
         codes, low = decontaminate._codes(item), decontaminate._size_class(len(item))[0]
-        hashes = decontaminate._place(decontaminate._signatures(codes, np.zeros(1, np.int64), low).ravel())
+        hashes = decontaminate._place(decontaminate._signatures(codes, np.zeros(1, np.int64), low, 0.8).ravel())
         filters = [decontaminate._filter(places) for places in (decontaminate._trigrams(codes).astype(np.int64), hashes)]
         doc = decontaminate._codes(text(50) + passage + text(50))
         for start, end, _ in decontaminate._suspects(doc, *filters, [low], 0.8):
             assert start <= 50 and end >= 50 + len(passage), (i, start, end, len(passage))
             found += 1
     assert found >= 170
+
+
+def test_short_items_are_found_with_every_edit(spark):
+    draw = random.Random(9)
+    text = lambda n: [draw.choice("abcdefgh") for _ in range(n)]
+    items = {i: text(draw.randint(1, 5)) for i in range(40)}
+    docs = {i: text(draw.randint(0, 12)) for i in range(150)}
+    frames = (spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string"),
+              spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string"))
+    for similarity in (0.8, 0.6):
+        expected = {(doc, item, edits) for doc, stretch in docs.items() for item, words in items.items()
+                    if (edits := plain_edits(stretch, words)) <= edits_allowed(len(words), similarity)}
+        assert {tuple(row) for row in find_leaks(*frames, similarity).collect()} == expected

@@ -3,6 +3,7 @@
 import functools
 import re
 from collections.abc import Iterator
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import per_text
 from tidepool.session import ship_package
 
-#: The fewest words of an item that may be edited; shorter ones are only found word for word.
+#: The fewest words of an item that walks are long enough for; shorter ones are found by the words that edits leave.
 SHORTEST = 6
 #: Walks (each a hash table) and words drawn from each, which give the recall that tests measure.
 TABLES, DRAWN = 24, 3
@@ -63,7 +64,24 @@ def _trigrams(codes: np.ndarray) -> np.ndarray:
     return (mixed * np.uint32(0xC2B2AE3D)) >> np.uint32(8)
 
 
-def _signatures(codes: np.ndarray, starts: np.ndarray, low: int) -> np.ndarray:
+def _left_by_edits(codes: np.ndarray, starts: np.ndarray, words: int, edits: int) -> np.ndarray:
+    """A column of hashes for each start: of ``words`` words less any ``edits`` of them, in every way.
+
+    Whatever the edits between an item and a passage, the item and the ``words`` words from the
+    passage's start on have all but ``edits`` words in common, in the same order.
+    """
+    codes = np.concatenate([codes, np.zeros(edits, np.uint32)])
+    hashes = []
+    for kept in combinations(range(words), words - edits):
+        mixed = np.full(len(starts), words, np.uint64)
+        for place in kept:
+            mixed = (mixed ^ codes[starts + place]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(31)
+        hashes.append(mixed)
+    return np.stack(hashes)
+
+
+def _signatures(codes: np.ndarray, starts: np.ndarray, low: int, similarity: float) -> np.ndarray:
     """A column of hashes for each start, one for each walk, for items of the class from ``low`` words.
 
     A walk reads the word it stands on, and a random function of the word and the step says
@@ -71,14 +89,10 @@ def _signatures(codes: np.ndarray, starts: np.ndarray, low: int) -> np.ndarray:
     after each, so edit distance becomes Hamming distance between the words read. Each
     signature hashes a few words read at random steps. Walks take ``1.4 * low`` steps and so
     move over about 0.7 of the shortest item of the class, seldom past its end. Items of
-    fewer than ``SHORTEST`` words have one hash, of all their words.
+    fewer than ``SHORTEST`` words are too short to walk (see ``_left_by_edits``).
     """
     if low < SHORTEST:
-        mixed = np.full((1, len(starts)), low, np.uint64)
-        for place in range(low):
-            mixed = (mixed ^ codes[starts + place]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(31)
-        return mixed
+        return _left_by_edits(codes, starts, low, edits_allowed(low, similarity))
     coins, drawn = _walks(low)
     padded = np.concatenate([codes, np.zeros(len(drawn) + 1, np.uint32)])
     at = np.tile(starts, (TABLES, 1))
@@ -119,13 +133,13 @@ def _place(signatures: np.ndarray) -> np.ndarray:
     return (signatures >> np.uint64(40)).astype(np.int64)
 
 
-def _prepared_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prepared_items(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [(i, words) for i, text in enumerate(batch.column("text").to_pylist())
                 if (words := words_of(text))]
         codes = [_codes(words) for _, words in kept]
         lows = [_size_class(len(words))[0] for _, words in kept]
-        signatures = [_signatures(c, np.zeros(1, np.int64), low)[:, 0].view(np.int64) for c, low in zip(codes, lows)]
+        signatures = [np.unique(_signatures(c, np.zeros(1, np.int64), low, similarity)[:, 0]).view(np.int64) for c, low in zip(codes, lows)]
         yield pa.record_batch({
             "item": batch.column("item").take(pa.array([i for i, _ in kept], pa.int64())),
             "passage": pa.array([b" ".join(words) for _, words in kept], pa.binary()).cast(pa.string()),
@@ -148,8 +162,8 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
     """Stretches of a document, as first and last word, with signatures that items have too.
 
     An item of n words with e edits keeps at least ``n - 2 - 3e`` of its runs of three
-    words; only starts of windows with as many known runs are walked. Items that may not be
-    edited are looked up at every word.
+    words; only starts of windows with as many known runs are walked. Items too short to walk are
+    looked up at every word.
 
     A walk may start beside a passage and fall in step with the item's up to its first read,
     so stretches have room for those steps, and for edits, on both sides.
@@ -158,7 +172,8 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
     for low in lows:
         lengths = range(low, _size_class(low)[1])
         if low < SHORTEST:
-            reach, room, starts = low, 0, np.arange(len(codes) - low + 1)
+            room = edits_allowed(low, similarity)
+            reach, starts = low, np.arange(len(codes) - low + room + 1)
         else:
             reach = max(n + edits_allowed(n, similarity) for n in lengths)
             room = edits_allowed(lengths[-1], similarity) + int(_walks(low)[1].argmax(0).max())
@@ -169,7 +184,7 @@ def _suspects(codes: np.ndarray, runs: np.ndarray, hashes: np.ndarray, lows: lis
             starts = first[known[np.minimum(first + reach - 2, len(known) - 1)] - known[:-1] >= need]
         if not len(starts):
             continue
-        signatures = _signatures(codes, starts, low)
+        signatures = _signatures(codes, starts, low, similarity)
         shared = _in_filter(hashes, _place(signatures.ravel())).reshape(signatures.shape)
         hit = np.flatnonzero(shared.any(0))
         for group in np.split(hit, np.flatnonzero(np.diff(starts[hit]) > reach) + 1) if len(hit) else []:
@@ -224,8 +239,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, key:
     most ``1 - similarity`` of the item's words. Windows of each item's size at every word
     of every document are hashed by random walks (see ``_signatures``) and meet the items'
     hashes in a join; the stretches found are then compared word by word. Items of fewer
-    than six words must stand in the document word for word, as edits would leave too little
-    to tell them from chance. Items without words and null texts have no leaks.
+    than six words are hashed without the words that edits may change, which misses none.
+    Items without words and null texts have no leaks.
 
     Two filters of 2 MB, whatever the number of items, spare most windows the walk and the
     join; they drop none that could match.
@@ -236,7 +251,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, key:
     ship_package(spark)
     id_type, item_type = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     prepared = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).mapInArrow(
-        _prepared_items, f"item {item_type}, passage string, low int, trigrams array<long>, signatures array<long>")
+        functools.partial(_prepared_items, similarity), f"item {item_type}, passage string, low int, trigrams array<long>, signatures array<long>")
     lows = sorted(row.low for row in prepared.select("low").distinct().collect())
     runs, hashes = np.zeros((2, FILTER_BITS // 8), np.uint8)
     for row in prepared.select("trigrams", "signatures").mapInArrow(_filters, "runs binary, hashes binary").toLocalIterator():
@@ -250,6 +265,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, key:
            .select("id", "stretch", "item", "passage").distinct())
     edits = per_text(spark, _checker, pa.int64())(F.concat_ws("\n", "stretch", "passage"))
     length = F.size(F.split("passage", " "))
-    allowed = F.when(length < SHORTEST, 0).otherwise(F.floor(length * F.lit(1 - similarity) + 1e-9))
+    allowed = F.floor(length * F.lit(1 - similarity) + 1e-9)
     return (met.withColumn("edits", edits).where(F.col("edits") <= allowed)
             .groupBy(F.col("id").alias(key), F.col("item").alias(item_key)).agg(F.min("edits").alias("edits")))
