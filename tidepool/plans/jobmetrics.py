@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import appusage, capacity
 from tidepool.operators import jobmetrics as jm
 from tidepool.operators import payloads as pl
-from tidepool.session import run_folder, scratch_path
+from tidepool.session import run_folder, scratch_path, stored
 from tidepool.sinks.tables import KeyedTable
 from tidepool.sinks.topics import publish
 from tidepool.sources import eventlogs as el
@@ -302,14 +302,15 @@ def encode_records(records: DataFrame, schemas: DataFrame) -> DataFrame:
 def app_metrics_publish(lines: DataFrame, schemas: DataFrame, bootstrap_servers: str | None = None,
                         stand_in: str | None = None) -> DataFrame:
     """Start, progress and final records, encoded as framed Avro and published under
-    the key 'jobmetrics'; a failed send fails the job. Returns the final records."""
+    the key 'jobmetrics'; a failed send fails the job. Returns the final records.
+
+    Records are stored before they are sent, so those returned are those sent."""
     start = jm.app_start_record(lines)
     progress = jm.app_progress(lines).drop("job_id")
-    final = jm.app_final_record(lines)
-    all_records = start.unionByName(progress).unionByName(final)
-    messages = encode_records(all_records, schemas).withColumn("topic", F.lit(METRICS_TOPIC))
+    records = stored(start.unionByName(progress).unionByName(jm.app_final_record(lines)), "records")
+    messages = encode_records(records, schemas).withColumn("topic", F.lit(METRICS_TOPIC))
     publish(messages, bootstrap_servers, stand_in_path=stand_in)
-    return final.drop("record_pos")
+    return records.where(F.col("app_status") == "Complete").drop("record_pos")
 
 
 def app_metrics_publish_job(spark, base_dir: str, stand_in: str | None = None) -> DataFrame:
