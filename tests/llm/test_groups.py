@@ -30,6 +30,15 @@ def test_components_of_chains_stars_and_rings(spark):
     assert len(found) == len(ids)
 
 
+def test_estimated_size_does_not_grow_with_the_rounds(spark, capsys):
+    places = random.Random(4).sample(range(1000), 200)
+    found = connected_components(spark.createDataFrame(list(zip(places, places[1:])), "a long, b long"))
+    found.explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes=" in plan and "E+" not in plan
+    assert {row.component for row in found.collect()} == {min(places)}
+
+
 @pytest.mark.parametrize("tile", [8192, 25])
 def test_similar_vectors_equal_all_pairs(spark, tile):
     draw = random.Random(5)

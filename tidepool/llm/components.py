@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import checkpoint_root
+from tidepool.session import checkpoint_root, stored
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Alternates two steps that tie ids to the smallest id near them until every component is
     a star around its smallest id, in a number of rounds that grows with the logarithm of
-    the ids. Each round is one checkpointed job of joins and partial aggregates; no
+    the ids. Each round is one job of joins and partial aggregates whose links are stored; no
     component is ever gathered in one task. Links from an id to itself and repeated links
     change nothing; no links give an empty table.
     """
@@ -38,7 +38,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
              .distinct().checkpoint())
     mark = None
     while True:
-        links = _to_smallest(_to_smallest(links, larger=True), larger=False).checkpoint()
+        # A checkpoint keeps the size that Spark guessed for its plan. Joins multiply such guesses, so
+        # within a dozen rounds the number itself would fill the memory of the driver.
+        links = stored(_to_smallest(_to_smallest(links, larger=True), larger=False), "links")
         found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(found) == mark:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
