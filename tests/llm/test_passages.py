@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from tidepool.llm import passages
+from tidepool.llm import passages, runs
 from tidepool.llm.passages import drop_repeated_passages
 
 
@@ -69,3 +71,17 @@ def test_repeated_and_null_ids_keep_their_own_words(spark):
     other = " ".join(f"v{i}" for i in range(30))
     rows = [(1, long), (5, f"{other} own"), (5, f"x {long} y"), (5, f"x {long} y"), (None, other), (None, f"{other} z"), (None, None)]
     check(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
+def test_memory_of_a_task_is_bounded():
+    draw = random.Random(6)
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(300)) for _ in range(6000)]
+    rows = pa.record_batch({"id": pa.array(range(6000)), "twin": pa.array([0] * 6000), "text": pa.array(texts)})
+    runs._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        for _ in passages._hashed(10, 13, False, 6, 1, iter([rows])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 190e6
+    finally:
+        tracemalloc.stop()

@@ -18,7 +18,7 @@ PERIOD, COVER = 7, (0, 1, 3)
 #: Hashes that a task sorts at once, and bytes of text whose hashes meet in one group.
 SORTED, GROUP_BYTES = 1_000_000, 32_000_000
 #: Bytes of text that are hashed at once.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 
 
 def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def _sent(parts: int, first_too: bool, back: int, ahead: int, rows: np.ndarray)
         speaker = np.zeros(rows.shape[1], bool)
         speaker[new] = True
         asked &= ~shared | speaker
-    groups, blocks = _blocks(parts, rows[0, asked], np.vstack([rows, shared])[:, asked])
+    groups, blocks = _blocks(parts, rows[0, asked], np.vstack([rows[:, asked], shared[asked]]))
     yield pa.record_batch({"part": groups, "packed": blocks})
 
 
@@ -100,6 +100,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield rows
 
 
+def _joined(held: list[np.ndarray]) -> np.ndarray:
+    """The columns of all parts; the list is emptied, so they are not kept twice."""
+    rows = np.concatenate(held, axis=1)
+    held.clear()
+    return rows
+
+
 def _hashed(parts: int, length: int, spans: bool, back: int, ahead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of every document's windows, in packed runs for their groups.
 
@@ -126,10 +133,10 @@ def _hashed(parts: int, length: int, spans: bool, back: int, ahead: int, batches
         held.append(np.vstack([hashes[at], keys[document[at]], twins[document[at]], place[at]]))
         number += len(at)
         if number >= SORTED:
-            yield from _sent(parts, not spans, back, ahead, np.concatenate(held, axis=1))
-            held, number = [], 0
+            yield from _sent(parts, not spans, back, ahead, _joined(held))
+            number = 0
     if number:
-        yield from _sent(parts, not spans, back, ahead, np.concatenate(held, axis=1))
+        yield from _sent(parts, not spans, back, ahead, _joined(held))
 
 
 def _met(parts: int, first_too: bool, back: int, ahead: int, table: pa.Table) -> pa.Table:
