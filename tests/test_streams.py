@@ -71,6 +71,14 @@ def test_running_count_keeps_state_across_restart(spark, tmp_path):
     assert [(r.topic, r.n) for r in again.collect()] == [("t", 40)]
 
 
+def test_running_count_keeps_its_few_rows_in_few_partitions(spark, tmp_path):
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    folder = stage_topic_replay(archive(spark), str(tmp_path / "replay"), records_per_file=100)
+    st.running_counts(file_stream(spark, folder), str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    assert len([p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == setting
+
+
 def test_redelivery_filter_window(spark):
     rows = [(b"k", b"v", "t", 0, 0, T, 0), (b"k", b"v", "t", 1, 0, T + dt.timedelta(minutes=10), 0),
             (b"k", b"v", "t", 0, 1, T + dt.timedelta(minutes=40), 0), (b"k", b"w", "t", 0, 2, T, 0),
