@@ -35,6 +35,14 @@ def test_keyed_table_rewrites_only_full_buckets(spark, tmp_path):
     assert {tuple(row) for row in again.rows().collect()} == {(k, {7: 6, 8: 9}.get(k, 0)) for k in range(100)}
 
 
+def test_keyed_table_rewrites_less_often_as_it_grows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k int, pos long", ["k"], "pos", buckets=1, pieces=2)
+    for pos in range(16):
+        table.merge(spark.createDataFrame([(pos % 5, pos)], table.schema))
+    assert len(list((tmp_path / "t").glob("merge-*"))) - 16 <= 5
+    assert {tuple(row) for row in table.rows().collect()} == {(k, max(range(k, 16, 5))) for k in range(5)}
+
+
 def test_documents_drop_secret_settings_and_keep_nulls(spark):
     doc = json.loads(app_documents(lines_df(spark)).first().document)
     assert doc["app_status"] == "Complete" and doc["cpu_time"] == 3 and doc["failure_reason"] == "boom"
