@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidepool.plans.streams import decode_stream
 from tidepool.sinks.commits import committed
 from tidepool.sources.topics import ENVELOPE_SCHEMA
 from tidepool.streaming import topics as st
@@ -79,6 +80,16 @@ def test_running_count_keeps_its_few_rows_in_few_partitions(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == setting
 
 
+def test_decoding_of_a_micro_batch_is_shared_by_the_cores(spark, tmp_path):
+    stage_topic_replay(archive(spark).where("partition = 0"), str(tmp_path / "replay"), records_per_file=100)
+    (tmp_path / "one").mkdir()
+    spark.read.parquet(str(tmp_path / "replay/slice-000000")).coalesce(1).write.parquet(str(tmp_path / "one/file"))
+    task = lambda value: F.struct(F.lit(None).cast("string").alias("reason"), F.lit(0).alias("schema_id"),
+                                  F.struct(F.spark_partition_id().alias("task")).alias("record"))
+    rows = decode_stream(file_stream(spark, str(tmp_path / "one")), task, str(tmp_path / "work"))
+    assert rows.count() == 20 and rows.select("task").distinct().count() > 1
+
+
 def test_redelivery_filter_window(spark):
     rows = [(b"k", b"v", "t", 0, 0, T, 0), (b"k", b"v", "t", 1, 0, T + dt.timedelta(minutes=10), 0),
             (b"k", b"v", "t", 0, 1, T + dt.timedelta(minutes=40), 0), (b"k", b"w", "t", 0, 2, T, 0),
