@@ -7,7 +7,7 @@ from tidepool.plans.streams import decode_stream
 from tidepool.sinks.commits import committed
 from tidepool.sources.topics import ENVELOPE_SCHEMA
 from tidepool.streaming import topics as st
-from tidepool.streaming.sources import file_stream, stage_line_replay, stage_topic_replay
+from tidepool.streaming.sources import file_stream, file_streams, stage_line_replay, stage_topic_replay
 
 T = dt.datetime(2026, 3, 2, 12, 0)
 
@@ -90,6 +90,22 @@ def test_decoding_of_a_micro_batch_is_shared_by_the_cores(spark, tmp_path):
     assert rows.count() == 20 and rows.select("task").distinct().count() > 1
 
 
+def test_streams_side_by_side_share_all_records_and_go_on(spark, tmp_path):
+    folder, records = str(tmp_path / "replay"), archive(spark, 200)
+    for upto, n in ((60, 120), (100, 200), (100, 200)):
+        stage_topic_replay(records.where(F.col("offset") < upto), folder, records_per_file=7)
+        streams, work = file_streams(spark, folder), lambda name: (str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+        assert [tuple(row) for row in st.running_counts(streams, *work("counts")).collect()] == [("t", n)]
+        assert st.drain_strings(streams, *work("strings")).count() == n
+        days = st.archive_by_day(streams, *work("days"))
+        assert days.count() == days.distinct().count() == n
+        ranges = st.records_with_ranges(streams, *work("ranges"))
+        assert ranges.agg(F.sum(F.col("until_offset") - F.col("from_offset"))).first()[0] == n
+        assert ranges.count() == ranges.select("batch_id", "topic", "partition").distinct().count()
+        assert spark.read.parquet(str(tmp_path / "ranges/records")).groupBy("batch_id").count().where("count > 7").isEmpty()
+    assert len(list((tmp_path / "counts-checkpoint").glob("stream-*/commits/0"))) > 1
+
+
 def test_redelivery_filter_window(spark):
     rows = [(b"k", b"v", "t", 0, 0, T, 0), (b"k", b"v", "t", 1, 0, T + dt.timedelta(minutes=10), 0),
             (b"k", b"v", "t", 0, 1, T + dt.timedelta(minutes=40), 0), (b"k", b"w", "t", 0, 2, T, 0),
