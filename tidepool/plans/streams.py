@@ -239,7 +239,7 @@ def relay_requests(archive: DataFrame, schemas: DataFrame, workdir: str, run: in
     spark = archive.sparkSession
     schema_id, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
     folder = stage_topic_replay(archive.where(F.col("topic") == REQUEST_TOPIC), os.path.join(workdir, "replay"), records_per_batch)
-    return st.relay(file_stream(spark, folder), pl.framed_decoder(spark, pl.registry(schemas), latest),
+    return st.relay(file_streams(spark, folder), pl.framed_decoder(spark, pl.registry(schemas), latest),
                     pl.framed_encoder(spark, schema_id, latest), os.path.join(workdir, "out"), os.path.join(workdir, "checkpoint"),
                     f"{REQUEST_TOPIC}-latest", f"{REQUEST_TOPIC}-dead", run)
 
