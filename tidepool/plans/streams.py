@@ -79,7 +79,7 @@ def topic_string_stream_drain_job(spark, base_dir: str, max_offsets: int = REPLA
                                   workdir: str | None = None) -> DataFrame:
     """All topics from earliest, key and value as text, drained in capped micro-batches."""
     w = _workdir(spark, "string_drain", workdir)
-    s = topic_stream(spark, base_dir, w, max_offsets)
+    s = topic_streams(spark, base_dir, w, max_offsets)
     return st.drain_strings(s, os.path.join(w, "out"), os.path.join(w, "checkpoint"))
 
 
