@@ -137,7 +137,7 @@ def avro_topic_stream_decode_job(spark, base_dir: str, workdir: str | None = Non
     schemas = read_table(spark, base_dir, "schema_versions")
     _, latest = pl.latest_schema(schemas, REQUEST_SUBJECT)
     decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
-    return decode_stream(topic_stream(spark, base_dir, w, REPLAY_BATCH, [REQUEST_TOPIC]), decoder, w)
+    return decode_stream(topic_streams(spark, base_dir, w, REPLAY_BATCH, [REQUEST_TOPIC]), decoder, w)
 
 
 def visitor_sessions_stream_job(spark, base_dir: str, workdir: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def auction_topic_flatten_job(spark, base_dir: str, workdir: str | None = None)
     schemas = read_table(spark, base_dir, "auction_schemas")
     _, latest = pl.latest_schema(schemas, AUCTION_SUBJECT)
     decoder = pl.framed_decoder(spark, pl.registry(schemas), latest)
-    auctions = decode_stream(topic_stream(spark, base_dir, w, REPLAY_BATCH, table="auction_messages"), decoder, w)
+    auctions = decode_stream(topic_streams(spark, base_dir, w, REPLAY_BATCH, table="auction_messages"), decoder, w)
     bids = auctions.where(F.col("auction_id").isNotNull()).select("*", F.posexplode_outer("bids").alias("place", "bid"))
     return bids.select(
         "partition", "offset", (F.coalesce("place", F.lit(-1)) + 1).alias("bid_no"), "auction_id", "closed_at", "outcome",
