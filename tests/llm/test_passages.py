@@ -85,3 +85,20 @@ def test_memory_of_a_task_is_bounded():
         assert tracemalloc.get_traced_memory()[1] < 190e6
     finally:
         tracemalloc.stop()
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        passage = " ".join(f"w{i}" for i in range(20))
+        rows = [(i, f"own{i} {passage}") for i in range(30)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = drop_repeated_passages(docs)
+        assert found.agg({"n_removed": "sum"}).first()[0] == 29 * 20
+        found.collect()
+        found.explain()
+    finally:
+        spark.conf.set(setting, before)
+    assert "ReusedExchange [doc_id" in capsys.readouterr().out.partition("Initial Plan")[0]

@@ -89,9 +89,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """Rows in lists of about ``CHUNK`` bytes of text, which comes as bytes."""
     rows, size = [], 0
     for batch in batches:
+        names = [name for name in ("id", "twin", "starts", "ends") if name in batch.schema.names]
         for number, text in enumerate(batch["text"].cast(pa.binary())):
             raw = text.as_py() or b""
-            rows.append({name: batch[name][number] for name in batch.schema.names} | {"text": raw})
+            rows.append({name: batch[name][number] for name in names} | {"text": raw})
             size += len(raw)
             if size >= CHUNK:
                 yield rows
@@ -171,9 +172,8 @@ def _spans(docs: DataFrame, parts: int, length: int, whole: bool) -> DataFrame:
     """Spans of each document from windows that meet the same window of another (see ``_hashed``)."""
     back, ahead = (0, length) if whole else (PERIOD - 1, 1)
     found = docs.mapInArrow(functools.partial(_hashed, parts, length, whole, back, ahead), "part int, packed binary")
-    return stored(found.groupBy("part").applyInArrow(lambda group: _met(parts, not whole, back, ahead, group), "part int, packed binary")
-                  .groupBy("part").applyInArrow(lambda group: _united(group), "id long, twin long, starts array<long>, ends array<long>"),
-                  "passages")
+    return (found.groupBy("part").applyInArrow(lambda group: _met(parts, not whole, back, ahead, group), "part int, packed binary")
+            .groupBy("part").applyInArrow(lambda group: _united(group), "id long, twin long, starts array<long>, ends array<long>"))
 
 
 def _cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -219,10 +219,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, key: str = "doc_id
     texts = rows.select(F.col(id_).alias("id"), F.col(twin).alias("twin"), F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = math.ceil((size + 1) / GROUP_BYTES)
-    likely = _spans(texts, parts, length, whole=False)
-    removed = _spans(texts.join(likely, ["id", "twin"]), parts, length, whole=True)
-    cut = F.arrow_udf(_cut, returnType="text string, n_words long, n_removed long")
     starts, ends, done = (free_name(docs, name) for name in ("_starts", "_ends", "_done"))
+    likely = stored(_spans(texts, parts, length, whole=False), "passages").toDF(id_, twin, starts, ends)
+    # All columns go along, as in the last join, so that Spark shuffles the texts once for both.
+    others = ["text" if column == text else f"other{place}" for place, column in enumerate(docs.columns)]
+    removed = _spans(rows.join(likely, [id_, twin]).toDF("id", "twin", *others, "starts", "ends"), parts, length, whole=True)
+    cut = F.arrow_udf(_cut, returnType="text string, n_words long, n_removed long")
     return (rows.join(removed.toDF(id_, twin, starts, ends), [id_, twin], "left")
             .withColumn(done, cut(F.col(text), F.col(starts), F.col(ends)))
             .select(*(F.col(f"{done}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns),
