@@ -6,8 +6,10 @@ import random
 import pytest
 from pyspark.sql import Row
 
+from tidepool.llm import components
 from tidepool.llm import vectors as vectors_module
 from tidepool.llm.components import connected_components
+from tidepool.llm.simhash import simhash_groups
 from tidepool.llm.vectors import similar_vectors
 
 
@@ -39,6 +41,29 @@ def test_estimated_size_does_not_grow_with_the_rounds(spark, capsys):
     assert {row.component for row in found.collect()} == {min(places)}
 
 
+def test_versions_of_a_page_are_one_group_whose_links_have_a_known_size(spark, monkeypatch):
+    sizes = []
+    step = components._to_smallest
+
+    def told(links, larger):
+        if larger:
+            sizes.append(int(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return step(links, larger)
+
+    monkeypatch.setattr(components, "_to_smallest", told)
+    draw = random.Random(7)
+    words = [str(draw.randrange(10**6)) for _ in range(600)]
+    rows = []
+    for key in draw.sample(range(1000), 150):
+        words[draw.randrange(600)] = str(draw.randrange(10**6))
+        rows.append((key, " ".join(words)))
+    found = simhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = {row.doc_id: int(row.fingerprint, 16) for row in found}
+    links = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
+    assert {row.doc_id: row.component_id for row in found} == smallest_reached(prints, links)
+    assert len(sizes) > 2 and max(sizes[1:]) < 10**6
+
+
 @pytest.mark.parametrize("tile", [8192, 25])
 def test_similar_vectors_equal_all_pairs(spark, tile):
     draw = random.Random(5)
