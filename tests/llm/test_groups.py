@@ -5,11 +5,12 @@ import random
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tidepool.llm import components
 from tidepool.llm import vectors as vectors_module
 from tidepool.llm.components import connected_components
-from tidepool.llm.simhash import simhash_groups
+from tidepool.llm.simhash import close_fingerprints, simhash_groups
 from tidepool.llm.vectors import similar_vectors
 
 
@@ -64,6 +65,18 @@ def test_versions_of_a_page_are_one_group_whose_links_have_a_known_size(spark, m
     assert len(sizes) > 2 and max(sizes[1:]) < 10**6
 
 
+def test_fingerprints_are_compared_without_a_broadcast(spark, capsys):
+    some = spark.range(300).select(F.xxhash64("id").alias("bits"))
+    prints = some.union(some.select(F.col("bits").bitwiseXOR(F.lit(1 << 40 | 5)))).distinct()
+    pairs = close_fingerprints(prints, 3)
+    bits = [row.bits for row in prints.collect()]
+    near = {(a, b) for a in bits for b in bits if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
+    assert len(near) >= 300 and sorted(map(tuple, pairs.collect())) == sorted(near)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("tile", [8192, 25])
 def test_similar_vectors_equal_all_pairs(spark, tile):
     draw = random.Random(5)

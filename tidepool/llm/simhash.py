@@ -64,7 +64,9 @@ def close_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
                          F.col("bits").bitwiseAND(F.col("part.mask")).bitwiseOR(F.col("flip")).alias("value"),
                          (F.col("flip") == 0).alias("same")))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (looked_up.join(entered, ["segment", "value"])
+    # Spark's size estimates leave out the rows that explode adds. Without the hint it would broadcast dozens
+    # of rows for each fingerprint, which fill the memory of the driver.
+    return (looked_up.hint("merge").join(entered, ["segment", "value"])
             .where((F.col("a") != F.col("b")) & (~F.col("same") | (F.col("a") < F.col("b"))) & near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
